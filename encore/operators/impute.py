@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join, sized_side
+from encore.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from encore.operators.modes import weighted_mode
 
 CATEGORY_COLUMNS = ("package", "location", "section", "price_level")
@@ -92,15 +93,18 @@ class ImputationModel:
     price_modes: DataFrame
     vocabulary: DataFrame
     lookup: DataFrame
+    lookup_rows: int | None = None
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     def transform(self, subs: DataFrame) -> DataFrame:
         """Add imputed_<c> for the four category columns, section_matched and the two codes.
 
-        ``subs`` must already have its null tokens replaced by NULL.
+        ``subs`` must already have its null tokens replaced by NULL. The lookup has one row per
+        distinct raw combination; its size was measured at fit time, so it is broadcast without
+        another counting pass when it is within the bound.
         """
         return lookup_join(subs, self.lookup, list(CATEGORY_COLUMNS), "left", null_safe=True,
-                           max_rows=self.max_broadcast_rows)
+                           max_rows=self.max_broadcast_rows, known_rows=self.lookup_rows)
 
     def save(self, path: str) -> None:
         for name in ("global_modes", "section_modes", "price_modes", "vocabulary", "lookup"):
@@ -112,13 +116,25 @@ class ImputationModel:
                  for n in ("global_modes", "section_modes", "price_modes", "vocabulary", "lookup")}
         return cls(**parts)
 
+    def codes(self, column_name: str) -> DataFrame:
+        """value, code of one encoded column."""
+        return self.vocabulary.filter(F.col("column_name") == column_name).select("value", "code")
+
 
 def fit_imputation(subs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> ImputationModel:
     """Fit all imputation statistics and vocabularies from null-normalised subscription rows."""
-    # The count table is small (bounded by the category domains, and checked): after the
-    # parallel final aggregation it is gathered into one partition, so every later step on it
-    # runs without further exchanges.
-    counts, _ = sized_side(category_counts(subs).repartition(1), max_broadcast_rows)
+    return fit_imputation_from_counts(category_counts(subs), max_broadcast_rows)
+
+
+def fit_imputation_from_counts(counts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> ImputationModel:
+    """Fit from a table of (package, location, section, price_level, n) row counts."""
+    # The count table is small (bounded by the category domains): after the parallel final
+    # aggregation it is gathered into one partition, so every later step on it runs without
+    # further exchanges. Its row count is the one size check of the fit: every later table
+    # (modes, vocabulary, lookup) has at most as many rows.
+    counts = counts.repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = counts.count()
+    small = rows <= max_broadcast_rows
     global_modes = global_modes_from_counts(counts)
     gm = F.broadcast(_wide_modes(global_modes))
 
@@ -169,7 +185,7 @@ def fit_imputation(subs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     vocabulary = _vocabulary(step3.select(F.col("imputed_package").alias("value")), "package").unionByName(
         _vocabulary(step3.select(F.col("imputed_section").alias("value")), "section")
     )
-    vocab, _ = sized_side(vocabulary, max_broadcast_rows)
+    vocab = F.broadcast(vocabulary) if small else vocabulary
     pk = vocab.filter(F.col("column_name") == "package").select(
         F.col("value").alias("_pv"), F.col("code").alias("package_code"))
     sc = vocab.filter(F.col("column_name") == "section").select(
@@ -183,4 +199,4 @@ def fit_imputation(subs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
             "section_matched", "package_code", "section_code",
         )
     )
-    return ImputationModel(global_modes, section_modes, price_modes, vocab, lookup, max_broadcast_rows)
+    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, lookup, rows, max_broadcast_rows)

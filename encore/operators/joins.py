@@ -24,14 +24,18 @@ def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[D
 
 def lookup_join(
     big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None,
 ) -> DataFrame:
     """Join ``small`` onto ``big`` by ``keys``, broadcasting ``small`` when its size allows.
 
     With ``null_safe`` a NULL key matches a NULL key (SQL ``<=>``), which lets a lookup keyed
-    by raw category values carry an entry for "missing".
+    by raw category values carry an entry for "missing". ``known_rows`` is the already measured
+    size of ``small``, which saves the counting pass.
     """
-    side, _ = sized_side(small, max_rows)
+    if known_rows is None:
+        side, _ = sized_side(small, max_rows)
+    else:
+        side = F.broadcast(small) if known_rows <= max_rows else small
     if not null_safe:
         return big.join(side, keys, how)
     renamed = side.select(*[F.col(c).alias(f"_lk_{c}") for c in keys],
