@@ -54,11 +54,11 @@ def number_or_zero(c: Column | str) -> Column:
 def parse_ymd_hms(c: Column | str) -> Column:
     """Timestamp (without zone) of text written ``yyyy-M-d H:m:s``; NULL for anything else.
 
-    Impossible calendar values such as 30 February give NULL rather than rolling over.
+    Impossible calendar values such as 30 February or second 60 give NULL rather than rolling over.
     """
     c = _col(c)
     parts = [F.regexp_extract(c, YMD_HMS, i).try_cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(YMD_HMS), F.try_make_timestamp_ntz(*parts))
+    return F.when(c.rlike(YMD_HMS) & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
 
 
 def years_before(reference_year: int, year: Column | str) -> Column:
