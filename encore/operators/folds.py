@@ -37,7 +37,7 @@ def ordered_folds(df: DataFrame, key: str = "account_id", label: str = "label",
     r = F.col("_n") % k
     big = r * (q + 1)
     fold = F.when(i < big, F.floor(i / (q + 1))).otherwise(r + F.floor((i - big) / F.greatest(q, F.lit(1))))
-    return j.withColumn(name, fold.cast("int")).drop("_r", "_n")
+    return j.select(*df.columns, fold.cast("int").alias(name))
 
 
 def fold_roles(folds: DataFrame, key: str = "account_id", k: int = 5, fold: str = "fold") -> DataFrame:

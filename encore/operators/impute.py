@@ -126,15 +126,38 @@ def fit_imputation(subs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     return fit_imputation_from_counts(category_counts(subs), max_broadcast_rows)
 
 
+def _local(df: DataFrame) -> DataFrame:
+    """The same rows as a driver-side table; only used for tables within the broadcast bound."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def fit_imputation_from_counts(counts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> ImputationModel:
     """Fit from a table of (package, location, section, price_level, n) row counts."""
-    # The count table is small (bounded by the category domains): after the parallel final
-    # aggregation it is gathered into one partition, so every later step on it runs without
-    # further exchanges. Its row count is the one size check of the fit: every later table
-    # (modes, vocabulary, lookup) has at most as many rows.
-    counts = counts.repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = counts.count()
-    small = rows <= max_broadcast_rows
+    # The count table is bounded by the category domains, not by the row count. One pass over the
+    # rows (partial aggregation first, so skewed values collapse map-side) computes it; when it is
+    # within the bound it is taken to the driver as a small local table, every statistic is
+    # computed from that, and the fitted tables are kept as local tables too. Later plans then hold
+    # a few small literal tables instead of the whole fit, and nothing stays cached. Above the
+    # bound the fit stays distributed on a persisted count table.
+    spark = counts.sparkSession
+    head = counts.limit(max_broadcast_rows + 1).collect()
+    small = len(head) <= max_broadcast_rows
+    if small:
+        counts = spark.createDataFrame(head, counts.schema)
+        rows = len(head)
+    else:
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = counts.count()
+    model = _fit_from_counts(counts, rows, small, max_broadcast_rows)
+    if not small:
+        return model
+    return ImputationModel(
+        _local(model.global_modes), _local(model.section_modes), _local(model.price_modes),
+        _local(model.vocabulary), _local(model.lookup), rows, max_broadcast_rows,
+    )
+
+
+def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_rows: int) -> ImputationModel:
     global_modes = global_modes_from_counts(counts)
     gm = F.broadcast(_wide_modes(global_modes))
 

@@ -1,11 +1,13 @@
 """Running totals and ranks over a global order, without funnelling rows through one task.
 
 A window ``partitionBy(group).orderBy(...)`` puts each group in one task; with a binary label that
-is two tasks for the whole table. Instead the rows are range-partitioned on (group, order) into
-``buckets`` balanced ranges. Each bucket's totals form a table of at most ``buckets x groups``
-rows, whose prefix sums give every bucket its starting offset; that small table is broadcast back,
-and the running total inside a bucket is an ordinary window over one balanced partition.
-The result equals the single-window answer exactly.
+is two tasks for the whole table. Instead every row gets a bucket: a range of the (group, order)
+values, cut at boundaries taken from a small sample and fixed as literals on the driver. The bucket
+is a pure function of the row's values, so however often a plan is re-run (a retried task, a
+checkpoint that recomputes its input) every evaluation assigns the same bucket. Each bucket's totals
+form a table of at most ``buckets x groups`` rows whose prefix sums give every bucket its starting
+offset; that small table is broadcast back, and the running total inside a bucket is an ordinary
+window over one bucket. The result equals the single-window answer exactly.
 """
 
 from __future__ import annotations
@@ -15,9 +17,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PER_BUCKET = 20
+MAX_BUCKETS = 512
+
 
 def default_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _key(values) -> tuple:
+    return tuple((v is not None, v) for v in values)
+
+
+def range_bucket(df: DataFrame, columns: Sequence[str], buckets: int, seed: int = 17) -> Column:
+    """Bucket 0..buckets-1 of each row by the ordered ``columns``, from sampled boundaries.
+
+    Rows with equal values share a bucket, and a lower bucket holds only smaller values. The
+    columns must not be NULL.
+    """
+    if buckets <= 1:
+        return F.lit(0)
+    total = df.count()
+    if total == 0:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    sample = sorted((tuple(r) for r in df.select(*columns).sample(False, fraction, seed).collect()), key=_key)
+    if not sample:
+        return F.lit(0)
+    cuts = []
+    for i in range(1, buckets):
+        b = sample[min(len(sample) - 1, i * len(sample) // buckets)]
+        if not cuts or _key(b) > _key(cuts[-1]):
+            cuts.append(b)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names = [f"c{i}" for i in range(len(columns))]
+    row = F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)])
+    bounds = F.array(*[
+        F.struct(*[F.lit(v).cast(types[c]).alias(n) for v, c, n in zip(b, columns, names)]) for b in cuts
+    ])
+    return F.size(F.filter(bounds, lambda b: b <= row))
 
 
 def running_totals(
@@ -31,12 +69,12 @@ def running_totals(
 
     Earlier means within the same ``group`` values and before in (``order``) ascending. Rows must
     be distinct in (group, order) for "strictly earlier" to be well defined; include a unique key
-    in ``order`` when ranking rows.
+    in ``order`` when ranking rows. Group and order columns must not be NULL.
     """
     n = buckets or default_buckets(df)
     names = list(values)
     base = df.select("*", *[c.alias(f"_v_{k}") for k, c in values.items()])
-    ranged = base.repartitionByRange(n, *group, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged = base.withColumn("_bucket", range_bucket(df, [*group, *order], n))
 
     totals = ranged.groupBy("_bucket", *group).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     prior = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
