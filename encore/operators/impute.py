@@ -136,47 +136,128 @@ def fit_imputation_from_counts(counts: DataFrame, max_broadcast_rows: int = DEFA
     # The count table is bounded by the category domains, not by the row count. One pass over the
     # rows (partial aggregation first, so skewed values collapse map-side) computes it; when it is
     # within the bound it is taken to the driver as a small local table, every statistic is
-    # computed from that, and the fitted tables are kept as local tables too. Later plans then hold
-    # a few small literal tables instead of the whole fit, and nothing stays cached. Above the
-    # bound the fit stays distributed on a persisted count table.
+    # computed from that, and the lookup is kept as a local table too. Later plans then hold a
+    # small literal table instead of the whole fit, and nothing stays cached. Above the bound the
+    # fit stays distributed on a persisted count table.
     spark = counts.sparkSession
     head = counts.limit(max_broadcast_rows + 1).collect()
     small = len(head) <= max_broadcast_rows
     if small:
-        counts = spark.createDataFrame(head, counts.schema)
+        # one partition: every later grouping and join on it is satisfied without an exchange
+        counts = spark.createDataFrame(head, counts.schema).coalesce(1)
         rows = len(head)
     else:
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         rows = counts.count()
-    model = _fit_from_counts(counts, rows, small, max_broadcast_rows)
-    if not small:
-        return model
-    return ImputationModel(
-        _local(model.global_modes), _local(model.section_modes), _local(model.price_modes),
-        _local(model.vocabulary), _local(model.lookup), rows, max_broadcast_rows,
+    if small:
+        return _fit_local(counts, rows, max_broadcast_rows)
+    return _fit_from_counts(counts, rows, small, max_broadcast_rows)
+
+
+def _weighted_best(value: str, weight: str, window) -> "F.Column":
+    """(neg_count, value) with the highest weight in the window, ties to the smallest value."""
+    v = F.col(value)
+    return F.min(F.when(v.isNotNull(), F.struct((-F.col(weight)).alias("neg_count"), v.alias("value")))).over(window)
+
+
+def _fit_local(counts: DataFrame, rows: int, max_broadcast_rows: int) -> ImputationModel:
+    """The fit as one windowed query over the single-partition count table, collected once.
+
+    Within one partition the windows need no exchange, only sorts; the result has one row per
+    combination and carries every statistic, so the reporting tables are projections of it.
+    """
+    W = Window.partitionBy
+    everything = Window.partitionBy()
+    t = counts.select(
+        "*", *[F.sum("n").over(W(c)).alias(f"_t_{c}") for c in CATEGORY_COLUMNS]
+    ).select(
+        *CATEGORY_COLUMNS, "n", *[_weighted_best(c, f"_t_{c}", everything).alias(f"_g_{c}") for c in CATEGORY_COLUMNS]
+    ).select(
+        "*", F.coalesce("package", "_g_package.value").alias("imputed_package"),
+        F.coalesce("location", "_g_location.value").alias("imputed_location"),
+    )
+    sec_group = ["price_level", "imputed_location"]
+    t = t.select(
+        "*", F.sum("n").over(W(*sec_group)).alias("_sg_rows"),
+        F.sum("n").over(W(*sec_group, "section")).alias("_sg_n"),
+    ).select("*", _weighted_best("section", "_sg_n", W(*sec_group)).alias("_sg_mode")).select(
+        "*", F.col("price_level").isNotNull().alias("section_matched"),
+        F.when(F.col("section").isNotNull(), F.col("section"))
+        .when(F.col("price_level").isNotNull(), F.col("_sg_mode.value"))
+        .otherwise(F.col("_g_section.value")).alias("imputed_section"),
     )
+    price_group = ["imputed_section", "imputed_location"]
+    t = t.select(
+        "*", F.sum("n").over(W(*price_group)).alias("_pg_rows"),
+        F.sum("n").over(W(*price_group, "price_level")).alias("_pg_n"),
+    ).select("*", _weighted_best("price_level", "_pg_n", W(*price_group)).alias("_pg_mode")).select(
+        "*", F.when(F.col("price_level").isNotNull(), F.col("price_level"))
+        .when(F.col("imputed_section").isNotNull(), F.col("_pg_mode.value"))
+        .otherwise(F.col("_g_price_level.value")).alias("imputed_price_level"),
+    )
+    t = t.select(
+        "*",
+        (F.dense_rank().over(Window.orderBy(F.col("imputed_package").asc_nulls_last())) - 1).cast("long").alias(
+            "package_code"),
+        (F.dense_rank().over(Window.orderBy(F.col("imputed_section").asc_nulls_last())) - 1).cast("long").alias(
+            "section_code"),
+    )
+    fitted = _local(t).coalesce(1)
+
+    first = fitted.limit(1)
+    global_modes = None
+    for c in CATEGORY_COLUMNS:
+        part = first.select(
+            F.lit(c).alias("column_name"), F.col(f"_g_{c}.value").alias("mode_value"),
+            F.coalesce(-F.col(f"_g_{c}.neg_count"), F.lit(0)).cast("long").alias("mode_row_count"),
+        )
+        global_modes = part if global_modes is None else global_modes.unionByName(part)
+    section_modes = fitted.filter(F.col("price_level").isNotNull()).select(
+        "price_level", F.col("imputed_location").alias("location"), F.col("_sg_rows").cast("long").alias("row_count"),
+        F.col("_sg_mode.value").alias("section_mode"),
+    ).distinct()
+    price_modes = fitted.filter(F.col("imputed_section").isNotNull()).select(
+        F.col("imputed_section").alias("section"), F.col("imputed_location").alias("location"),
+        F.col("_pg_rows").cast("long").alias("row_count"), F.col("_pg_mode.value").alias("price_mode"),
+    ).distinct()
+    vocabulary = fitted.select(F.lit("package").alias("column_name"), F.col("imputed_package").alias("value"),
+                               F.col("package_code").alias("code")).distinct().unionByName(
+        fitted.select(F.lit("section").alias("column_name"), F.col("imputed_section").alias("value"),
+                      F.col("section_code").alias("code")).distinct())
+    lookup = fitted.select(
+        *CATEGORY_COLUMNS, "imputed_package", "imputed_location", "imputed_section", "imputed_price_level",
+        "section_matched", "package_code", "section_code",
+    )
+    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, lookup, rows, max_broadcast_rows)
 
 
 def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_rows: int) -> ImputationModel:
-    global_modes = global_modes_from_counts(counts)
+    # Each step refers to the previous one more than once; keeping every step's (small) result
+    # stops the plan of the last step from re-deriving the first ones many times over.
+    def keep(df: DataFrame) -> DataFrame:
+        if small:
+            return _local(df).coalesce(1)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    global_modes = keep(global_modes_from_counts(counts))
     gm = F.broadcast(_wide_modes(global_modes))
 
-    step1 = counts.crossJoin(gm).select(
+    step1 = keep(counts.crossJoin(gm).select(
         *CATEGORY_COLUMNS, "n",
         F.coalesce("package", "package_mode").alias("imputed_package"),
         F.coalesce("location", "location_mode").alias("imputed_location"),
         "section_mode", "price_level_mode",
-    )
+    ))
 
-    section_modes = _group_modes(
+    section_modes = keep(_group_modes(
         step1.filter(F.col("price_level").isNotNull()), ["price_level", "imputed_location"], "section",
         ["price_level", "location"], "section_mode_g",
-    ).withColumnRenamed("section_mode_g", "section_mode")
+    ).withColumnRenamed("section_mode_g", "section_mode"))
     sm = section_modes.select(
         F.col("price_level").alias("_sm_price"), F.col("location").alias("_sm_loc"),
         F.col("section_mode").alias("_sm_mode"), F.lit(True).alias("section_matched"),
     )
-    step2 = step1.join(
+    step2 = keep(step1.join(
         sm, (F.col("price_level") == F.col("_sm_price")) & (F.col("imputed_location") == F.col("_sm_loc")), "left"
     ).select(
         *step1.columns,
@@ -185,17 +266,17 @@ def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_ro
         .when(F.col("section_matched"), F.col("_sm_mode"))
         .otherwise(F.col("section_mode"))
         .alias("imputed_section"),
-    )
+    ))
 
-    price_modes = _group_modes(
+    price_modes = keep(_group_modes(
         step2.filter(F.col("imputed_section").isNotNull()), ["imputed_section", "imputed_location"], "price_level",
         ["section", "location"], "price_mode",
-    )
+    ))
     pm = price_modes.select(
         F.col("section").alias("_pm_sec"), F.col("location").alias("_pm_loc"),
         F.col("price_mode").alias("_pm_mode"), F.lit(True).alias("_pm_matched"),
     )
-    step3 = step2.join(
+    step3 = keep(step2.join(
         pm, (F.col("imputed_section") == F.col("_pm_sec")) & (F.col("imputed_location") == F.col("_pm_loc")), "left"
     ).select(
         *step2.columns,
@@ -203,11 +284,11 @@ def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_ro
         .when(F.col("_pm_matched"), F.col("_pm_mode"))
         .otherwise(F.col("price_level_mode"))
         .alias("imputed_price_level"),
-    )
+    ))
 
-    vocabulary = _vocabulary(step3.select(F.col("imputed_package").alias("value")), "package").unionByName(
+    vocabulary = keep(_vocabulary(step3.select(F.col("imputed_package").alias("value")), "package").unionByName(
         _vocabulary(step3.select(F.col("imputed_section").alias("value")), "section")
-    )
+    ))
     vocab = F.broadcast(vocabulary) if small else vocabulary
     pk = vocab.filter(F.col("column_name") == "package").select(
         F.col("value").alias("_pv"), F.col("code").alias("package_code"))
@@ -222,4 +303,5 @@ def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_ro
             "section_matched", "package_code", "section_code",
         )
     )
-    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, lookup, rows, max_broadcast_rows)
+    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, keep(lookup), rows,
+                           max_broadcast_rows)
