@@ -12,7 +12,7 @@ import itertools
 import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -68,30 +68,66 @@ def validation_auc(model: GBTClassificationModel, validation: DataFrame, label:
     return roc_auc(with_probability(model, validation, "_p"), label, "_p").first()["auc"]
 
 
+def default_parallelism(spark) -> int:
+    """Concurrent fits: twice the cores, since a fit on a small table waits on scheduling more than CPU."""
+    return max(4, min(32, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _pool(parallelism: int):
     return ThreadPoolExecutor(max_workers=max(1, parallelism), thread_name_prefix="fit")
 
 
+def first_trees(model: GBTClassificationModel, n: int, spark) -> GBTClassificationModel:
+    """The model made of the first ``n`` trees of ``model`` and their weights.
+
+    Boosting grows tree m from the residuals of trees 0..m-1 with its own seed (seed + m), so the
+    first n trees of a longer fit are exactly the trees an n-tree fit with the same settings
+    grows; scoring this prefix equals scoring that fit, without growing it again.
+    """
+    if n >= model.getNumTrees:
+        return model
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    jm = model._java_obj
+    trees, weights = jm.trees(), jm.treeWeights()
+    sub_trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    sub_weights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        sub_trees[i] = trees[i]
+        sub_weights[i] = weights[i]
+    cls = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(cls(jm.uid(), sub_trees, sub_weights, jm.numFeatures(), jm.numClasses()))
+
+
 def grid_search(
     train: DataFrame, grid: Sequence[TreeSettings], fold: str = "fold", k: int = 3, seed: int = 42,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> tuple[list[dict], TreeSettings]:
     """Mean validation AUC of every candidate over ``k`` folds; the best, ties to the earliest.
 
     ``train`` holds ``features``, ``label`` and ``fold``, and should be checkpointed.
+    Candidates that differ only in their number of trees form a family: each family is fitted once
+    per fold with its largest tree count, and the smaller counts are scored from the first trees
+    of that fit (see ``first_trees``). Fits of different families and folds run concurrently.
     Returns one dict per candidate (settings, mean_auc, chosen) and the chosen settings.
     """
     lock = threading.Lock()
     aucs: dict[tuple[int, int], float] = {}
-
-    def run(ci: int, f: int) -> None:
-        model = grid[ci].classifier(seed).fit(train.filter(F.col(fold) != f))
-        auc = validation_auc(model, train.filter(F.col(fold) == f))
-        with lock:
-            aucs[(ci, f)] = auc
-
-    with _pool(parallelism) as pool:
-        for fut in [pool.submit(run, ci, f) for ci in range(len(grid)) for f in range(k)]:
+    families: dict[TreeSettings, list[int]] = {}
+    for ci, s in enumerate(grid):
+        families.setdefault(replace(s, n_trees=0), []).append(ci)
+
+    def run(family: TreeSettings, f: int) -> None:
+        members = families[family]
+        top = max(grid[ci].n_trees for ci in members)
+        model = replace(family, n_trees=top).classifier(seed).fit(train.filter(F.col(fold) != f))
+        validation = train.filter(F.col(fold) == f)
+        for ci in members:
+            auc = validation_auc(first_trees(model, grid[ci].n_trees, train.sparkSession), validation)
+            with lock:
+                aucs[(ci, f)] = auc
+
+    with _pool(parallelism or default_parallelism(train.sparkSession)) as pool:
+        for fut in [pool.submit(run, fam, f) for fam in families for f in range(k)]:
             fut.result()
     means = []
     for ci in range(len(grid)):

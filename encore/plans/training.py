@@ -121,7 +121,7 @@ class TrainedState:
 
 def train_ensemble(
     accounts: DataFrame, subscriptions: DataFrame, labels: DataFrame, grid=None, seed: int = SEED,
-    tuning_folds: int = 3, members: int = 5, parallelism: int = 8,
+    tuning_folds: int = 3, members: int = 5, parallelism: int | None = None,
 ) -> TrainedState:
     """Tune, fit the fold ensemble and score out of fold (see the module docstring)."""
     spark = accounts.sparkSession
@@ -134,7 +134,7 @@ def train_ensemble(
     folded = stratified_folds(ordered_folds(matrix, k=tuning_folds, name="tune_fold"), k=members, seed=seed)
     table = fit_table(folded, FEATURES, ["tune_fold", "fold"])
     tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
-    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=min(parallelism, members))
+    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members)
     oof = out_of_fold(fitted, table)
     summary = evaluation_summary(oof)
     return TrainedState(chosen, tuning, fitted, stats, imputation, oof, summary)
