@@ -152,6 +152,9 @@ features AS (
 )
 """
 
+# The shared steps on their own, for statements that build on the feature table.
+FEATURE_STEPS_SQL = _BASE
+
 CLEAN_ACCOUNTS_SQL = _BASE + "SELECT * FROM ca"
 
 DONATION_PRESENCE_SQL = _BASE + "SELECT account_id, has_donated FROM ca"
