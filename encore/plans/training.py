@@ -50,6 +50,8 @@ from encore.sources.storage import path_exists, state_folder
 from encore.sources.tables import read_table
 
 ROWS_PER_FIT_PARTITION = 100_000
+# Bumped whenever the saved training state changes layout or meaning.
+STATE_VERSION = 1
 
 
 def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,6 +146,13 @@ _STATES: dict[tuple[str, tuple], TrainedState] = {}
 _LOCK = threading.Lock()
 
 
+def default_state_path(spark: SparkSession, location: str, grid=None) -> str:
+    """Where the training state for the tables at ``location`` and this grid is saved."""
+    grid = tuple(grid) if grid is not None else tuple(settings_grid())
+    digest = abs(hash(grid)) % (10 ** 10)
+    return state_folder(spark, location, f"ensemble-{STATE_VERSION}-{digest}")
+
+
 def trained_state(spark: SparkSession, location: str, grid=None, state_path: str | None = None) -> TrainedState:
     """The training state for the tables at ``location``: loaded if saved, else trained and saved."""
     grid = tuple(grid) if grid is not None else tuple(settings_grid())
@@ -151,8 +160,7 @@ def trained_state(spark: SparkSession, location: str, grid=None, state_path: str
     with _LOCK:
         if key in _STATES:
             return _STATES[key]
-        digest = abs(hash(grid)) % (10 ** 10)
-        path = state_path or state_folder(spark, location, f"ensemble-{digest}")
+        path = state_path or default_state_path(spark, location, grid)
         if path_exists(spark, f"{path}/_COMPLETE"):
             state = TrainedState.load(spark, path)
         else:
