@@ -22,7 +22,9 @@ def stratified_folds(df: DataFrame, key: str = "account_id", label: str = "label
                      name: str = "fold") -> DataFrame:
     """Add ``name`` in 0..k-1: shuffled by a seeded hash, balanced within each label class."""
     h = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
-    ranked = rank_within(h, ["_h", key], [label], "_r")
+    # the first four hex digits of the hash cut the order into 65536 ranges: a bucket that is a
+    # function of the row and follows the order, so no sampling pass is needed
+    ranked = rank_within(h, ["_h", key], [label], "_r", bucket=F.conv(F.substring("_h", 1, 4), 16, 10).cast("int"))
     return ranked.withColumn(name, ((F.col("_r") - 1) % k).cast("int")).drop("_h", "_r")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.ml.feature import Bucketizer
+
 from encore.operators.ranking import running_totals
 
 
@@ -74,13 +76,11 @@ def approx_roc_auc(df: DataFrame, label: str = "label", score: str = "score", bi
     scored = df.filter(F.col(score).isNotNull() & ~F.isnan(s)).select(F.col(label), s.alias("_score"))
     probs = [i / bins for i in range(1, bins)]
     cuts = sorted(set(scored.approxQuantile("_score", probs, relative_error)))
-    if cuts:
-        edges = F.array(*[F.lit(float(x)) for x in cuts])
-        # index of the range: how many cut points are <= the score
-        rng = F.size(F.filter(edges, lambda e: e <= F.col("_score")))
-    else:
-        rng = F.lit(0)
-    return _auc_from_counts(_class_counts(scored, rng, label), "_s")
+    # range index by binary search over the cut points (JVM side); a score equal to a cut point
+    # opens the range above it, so tied scores always share a range
+    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_score", outputCol="_range").transform(scored)
+    return _auc_from_counts(_class_counts(ranged, F.col("_range"), label), "_s")
 
 
 def _confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -64,17 +64,20 @@ def running_totals(
     values: dict[str, Column],
     group: Sequence[str] = (),
     buckets: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``<name>_before``: the sum of each value over rows strictly earlier in ``order``.
 
     Earlier means within the same ``group`` values and before in (``order``) ascending. Rows must
     be distinct in (group, order) for "strictly earlier" to be well defined; include a unique key
-    in ``order`` when ranking rows. Group and order columns must not be NULL.
+    in ``order`` when ranking rows. Group and order columns must not be NULL. ``bucket`` may give a
+    ready-made range bucket: an integer that never decreases along ``order``.
     """
     n = buckets or default_buckets(df)
     names = list(values)
     base = df.select("*", *[c.alias(f"_v_{k}") for k, c in values.items()])
-    ranged = base.withColumn("_bucket", range_bucket(df, [*group, *order], n))
+    cut = bucket if bucket is not None else range_bucket(df, [*group, *order], n)
+    ranged = base.withColumn("_bucket", cut)
 
     totals = ranged.groupBy("_bucket", *group).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     prior = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,11 +96,12 @@ def running_totals(
 
 
 def rank_within(
-    df: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "rank", buckets: int | None = None
+    df: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "rank", buckets: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row in (``order``) within its ``group``.
 
     ``order`` must identify rows uniquely within a group (end it with a key).
     """
-    out = running_totals(df, order, {"_rank": F.lit(1).cast("long")}, group, buckets)
+    out = running_totals(df, order, {"_rank": F.lit(1).cast("long")}, group, buckets, bucket)
     return out.withColumn(name, F.col("_rank_before") + 1).drop("_rank_before")
