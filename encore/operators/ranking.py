@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 SAMPLE_PER_BUCKET = 20
 MAX_BUCKETS = 512
@@ -37,6 +38,14 @@ def range_bucket(df: DataFrame, columns: Sequence[str], buckets: int, seed: int
     """
     if buckets <= 1:
         return F.lit(0)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if len(columns) == 1 and isinstance(types[columns[0]], NumericType):
+        # one pass of a mergeable quantile sketch; equal values always fall in the same bucket
+        cuts = sorted(set(df.approxQuantile(columns[0], [i / buckets for i in range(1, buckets)], 0.001)))
+        if not cuts:
+            return F.lit(0)
+        bounds = F.array(*[F.lit(c).cast(types[columns[0]]) for c in cuts])
+        return F.size(F.filter(bounds, lambda b: b <= F.col(columns[0])))
     total = df.count()
     if total == 0:
         return F.lit(0)
@@ -49,7 +58,6 @@ def range_bucket(df: DataFrame, columns: Sequence[str], buckets: int, seed: int
         b = sample[min(len(sample) - 1, i * len(sample) // buckets)]
         if not cuts or _key(b) > _key(cuts[-1]):
             cuts.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
     names = [f"c{i}" for i in range(len(columns))]
     row = F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)])
     bounds = F.array(*[

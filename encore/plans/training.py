@@ -132,7 +132,8 @@ def train_ensemble(
     feats = account_features(accounts, subscriptions, model=imputation)
     rows = labelled(feats, labels)
     stats = ScalerStats.from_frame(fit_scaler(rows, FEATURES))
-    matrix = scaled_matrix(rows, stats)
+    # the labelled matrix is written once; folding samples and ranks it without replaying features
+    matrix = scaled_matrix(rows, stats).checkpoint(eager=True)
     folded = stratified_folds(ordered_folds(matrix, k=tuning_folds, name="tune_fold"), k=members, seed=seed)
     table = fit_table(folded, FEATURES, ["tune_fold", "fold"])
     tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
