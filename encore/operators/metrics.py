@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.feature import Bucketizer
 
-from encore.operators.ranking import running_totals
+from encore.operators.ranking import default_buckets, running_totals
+from encore.sources.storage import materialize
 
 
 def hard_prediction(probability: Column | str, threshold: float = 0.5) -> Column:
@@ -30,9 +31,16 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
     ).select("row_count", "correct", F.try_divide(F.col("correct").cast("double"), F.col("row_count")).alias("accuracy"))
 
 
-def _auc_from_counts(counts: DataFrame, order: str, buckets: int | None = None) -> DataFrame:
-    """positives, negatives, auc from a table of (order, pos, neg), one row per tied score group."""
-    c = running_totals(counts, [order], {"negs": F.col("neg")}, buckets=buckets)
+def _auc_from_counts(counts: DataFrame, order: str, buckets: int | None = None,
+                     bucket: Column | None = None) -> DataFrame:
+    """positives, negatives, auc from a table of (order, pos, neg), one row per tied score group.
+
+    Without a ready-made ``bucket`` the count table is read twice (boundaries, then totals), so it
+    is written once first; it has one row per distinct score, never more than the input.
+    """
+    if bucket is None:
+        counts = materialize(counts)
+    c = running_totals(counts, [order], {"negs": F.col("neg")}, buckets=buckets, bucket=bucket)
     agg = c.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
@@ -80,7 +88,10 @@ def approx_roc_auc(df: DataFrame, label: str = "label", score: str = "score", bi
     # opens the range above it, so tied scores always share a range
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_score", outputCol="_range").transform(scored)
-    return _auc_from_counts(_class_counts(ranged, F.col("_range"), label), "_s")
+    # the range index already follows the score order, so it spreads the running total directly
+    n = default_buckets(df)
+    bucket = F.floor(F.col("_s") * n / (len(splits) - 1)).cast("int")
+    return _auc_from_counts(_class_counts(ranged, F.col("_range"), label), "_s", bucket=bucket)
 
 
 def _confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -46,7 +46,7 @@ from encore.operators.impute import ImputationModel, fit_imputation
 from encore.operators.metrics import evaluation_summary, hard_prediction
 from encore.operators.scaling import ScalerStats, fit_scaler
 from encore.plans.features import FEATURES, account_features, subscription_rows
-from encore.sources.storage import path_exists, state_folder
+from encore.sources.storage import materialize, path_exists, state_folder
 from encore.sources.tables import read_table
 
 ROWS_PER_FIT_PARTITION = 100_000
@@ -231,12 +231,13 @@ def run_split_features_label(spark, location):
 
 def run_stratified_folds(spark, location):
     _, rows, stats = _matrix(spark, location)
-    return stratified_folds(scaled_matrix(rows, stats).select("account_id", "label"), k=5, seed=SEED)
+    # the folding reads its input twice (bucket totals, then ranks), so the input is written once
+    return stratified_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=5, seed=SEED)
 
 
 def run_ordered_folds(spark, location):
     _, rows, stats = _matrix(spark, location)
-    return ordered_folds(scaled_matrix(rows, stats).select("account_id", "label"), k=3)
+    return ordered_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=3)
 
 
 def run_fold_split(spark, location):

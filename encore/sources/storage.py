@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +37,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once as a reliable checkpoint in the shared folder, when the session names one.
+
+    Use it before a plan reads the same input several times (a sampling pass, then the final
+    pass): later passes read the written table instead of replaying its lineage. Without a shared
+    folder the frame comes back unchanged and each pass recomputes it, with the same result.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
