@@ -65,3 +65,48 @@ class ScalerStats:
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` columns followed by the scaled features."""
         return df.select(*keep, *self.columns())
+
+
+def feature_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """position, feature, rows, mean, deviation: count of non-NULL values and population moments.
+
+    One aggregate over all features, so a load of any size is read once and reduced map-side.
+    """
+    aggs = []
+    for i, c in enumerate(features):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+    entries = [
+        F.struct(
+            F.lit(i + 1).alias("position"), F.lit(c).alias("feature"), F.col(f"n{i}").alias("rows"),
+            F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("deviation"),
+        )
+        for i, c in enumerate(features)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def feature_drift(load: DataFrame, stats: "ScalerStats", max_shift: float = 0.5, max_ratio: float = 2.0) -> DataFrame:
+    """How far each feature of ``load`` moved from the fitted statistics.
+
+    Columns: position, feature, rows, reference_mean, reference_scale, load_mean, load_deviation,
+    mean_shift (load mean minus reference mean, in reference scale units), scale_ratio (load
+    deviation over reference scale) and drifted: the shift exceeds ``max_shift`` in size or the
+    ratio lies outside [1 / ``max_ratio``, ``max_ratio``]. Both sides hold one row per feature, so
+    the comparison is a projection over literals after the single aggregate of the load.
+    """
+    moments = feature_moments(load, stats.features)
+    ref = {f: (m, s) for _, f, m, s in stats.rows}
+    ref_mean = F.create_map(*[x for f, (m, _) in ref.items() for x in (F.lit(f), F.lit(m).cast("double"))])
+    ref_scale = F.create_map(*[x for f, (_, s) in ref.items() for x in (F.lit(f), F.lit(s).cast("double"))])
+    with_ref = moments.select(
+        "position", "feature", "rows",
+        ref_mean[F.col("feature")].alias("reference_mean"), ref_scale[F.col("feature")].alias("reference_scale"),
+        F.col("mean").alias("load_mean"), F.col("deviation").alias("load_deviation"),
+    )
+    shift = (F.col("load_mean") - F.col("reference_mean")) / F.col("reference_scale")
+    ratio = F.col("load_deviation") / F.col("reference_scale")
+    drifted = (F.abs(F.col("mean_shift")) > max_shift) | (F.col("scale_ratio") > max_ratio) | (
+        F.col("scale_ratio") < 1.0 / max_ratio)
+    return (with_ref.withColumn("mean_shift", shift).withColumn("scale_ratio", ratio)
+            .withColumn("drifted", F.coalesce(drifted, F.lit(False))))

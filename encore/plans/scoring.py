@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.scalar import clip
-from encore.plans.features import FEATURES, account_features
-from encore.plans.training import trained_state
+from encore.operators.impute import fit_imputation
+from encore.operators.scaling import ScalerStats, feature_drift, fit_scaler
+from encore.plans.features import FEATURES, account_features, subscription_rows
+from encore.plans.training import labelled, trained_state
 from encore.sources.csv import write_submission
 from encore.sources.tables import read_table
 
@@ -71,6 +73,18 @@ def score_requests(requests: DataFrame, features: DataFrame, state) -> DataFrame
     return submission(state.score(rows, ["request_no", "account_id"]))
 
 
+def request_drift(requests: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per-feature drift of the scoring load from the labelled accounts the scaler is fitted on.
+
+    The load is what the ensemble scores: every request line's zero-filled features, repeated ids
+    counted each time they are requested. The reference is the scaler's own statistics over the
+    labelled accounts, so a flagged feature is one whose standardised values no longer centre near
+    zero with unit spread.
+    """
+    stats = ScalerStats.from_frame(fit_scaler(labelled(features, labels), FEATURES))
+    return feature_drift(request_features(requests, features), stats)
+
+
 # ---------------------------------------------------------------------------------------------
 # jobs over a table location
 # ---------------------------------------------------------------------------------------------
@@ -112,6 +126,13 @@ def scored_requests(spark, location, output: str | None = None) -> DataFrame:
     return out
 
 
+def run_feature_drift_summary(spark, location):
+    subs = read_table(spark, location, "subscriptions")
+    model = fit_imputation(subscription_rows(subs))
+    features = account_features(read_table(spark, location, "accounts"), subs, model=model)
+    return request_drift(_requests(spark, location), features, read_table(spark, location, "subscription_labels"))
+
+
 def run_score_requests(spark, location):
     from encore.sources.storage import run_folder
     out = scored_requests(spark, location, run_folder(spark, "submission"))
