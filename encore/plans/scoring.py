@@ -7,7 +7,7 @@ and the five-member ensemble then run in one narrow stage per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scalar import clip
@@ -73,6 +73,31 @@ def score_requests(requests: DataFrame, features: DataFrame, state) -> DataFrame
     return submission(state.score(rows, ["request_no", "account_id"]))
 
 
+def score_distribution(scored: DataFrame, score: str = "Predicted", bins: int = 10) -> DataFrame:
+    """bin, lower, upper, requests, share: how many scores fall in each 1/``bins`` of [0, 1].
+
+    A bin holds scores from its lower bound up to, not including, its upper bound; the last bin
+    also holds 1. Empty bins are kept with a count of 0, and missing scores get their own row with
+    a NULL bin, so the counts always add up to the submission's rows. The only shuffle is the
+    grouped count, which leaves at most ``bins`` + 1 rows.
+    """
+    spark = scored.sparkSession
+    p = F.col(score).cast("double")
+    # least() skips NULLs, so a missing score is kept out of the top bin explicitly
+    b = F.when(p.isNotNull(), F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int"))
+    counts = scored.groupBy(b.alias("bin")).count()
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    rows = grid.join(counts, "bin", "full_outer").na.fill(0, ["count"])
+    everything = Window.partitionBy()
+    return rows.select(
+        "bin",
+        (F.col("bin") / F.lit(bins)).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(bins)).alias("upper"),
+        F.col("count").alias("requests"),
+        (F.col("count") / F.sum("count").over(everything)).alias("share"),
+    )
+
+
 def request_drift(requests: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
     """Per-feature drift of the scoring load from the labelled accounts the scaler is fitted on.
 
@@ -133,6 +158,10 @@ def run_feature_drift_summary(spark, location):
     return request_drift(_requests(spark, location), features, read_table(spark, location, "subscription_labels"))
 
 
+def run_score_distribution(spark, location):
+    return score_distribution(scored_requests(spark, location))
+
+
 def run_score_requests(spark, location):
     from encore.sources.storage import run_folder
     out = scored_requests(spark, location, run_folder(spark, "submission"))

@@ -1,4 +1,4 @@
-"""Feature drift compares a load's moments with fitted scaler statistics, checked by brute force."""
+"""Feature drift and score distribution checks of a scoring run, against brute force."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from encore.operators.scaling import ScalerStats, feature_drift, feature_moments, fit_scaler
-from encore.plans.scoring import run_feature_drift_summary
+from encore.plans.scoring import run_feature_drift_summary, score_distribution
 
 from conftest import data_dir
 
@@ -60,3 +60,21 @@ def test_drift_summary_over_tables(spark):
     assert len({r.rows for r in rows}) == 1
     for r in rows:
         assert math.isclose(r.mean_shift, (r.load_mean - r.reference_mean) / r.reference_scale, abs_tol=1e-9)
+
+
+def test_score_distribution_matches_brute_force(spark):
+    # made-up scores: bin edges, the clip bounds, exactly 1, a repeated value and a missing score
+    scores = [0.000001, 0.1, 0.1, 0.25, 0.5, 0.9, 0.95, 0.999999, 1.0, None]
+    df = spark.createDataFrame([(str(i), s) for i, s in enumerate(scores)], "ID string, Predicted double")
+    got = {r.bin: r for r in score_distribution(df).collect()}
+
+    expected = {b: 0 for b in range(10)}
+    for s in scores:
+        b = None if s is None else min(int(math.floor(s * 10)), 9)
+        expected[b] = expected.get(b, 0) + 1
+    assert {b: r.requests for b, r in got.items()} == expected
+    assert sum(r.requests for r in got.values()) == len(scores)
+    for b, r in got.items():
+        assert r.share == pytest.approx(expected[b] / len(scores))
+        if b is not None:
+            assert r.lower == pytest.approx(b / 10) and r.upper == pytest.approx((b + 1) / 10)
