@@ -20,7 +20,7 @@ from encore.llm.tables import read, saved
 
 #: Documents below this many words, or with a larger share of repeated words, fail outright.
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
-#: The rules are learned from at most this many labelled documents, chosen by a hash of doc_id.
+#: The rules are learned from about this many labelled documents at most, chosen by a hash of doc_id.
 SAMPLE_ROWS = 20_000
 
 
@@ -112,11 +112,10 @@ def verdict(rules: list[Rule]) -> Column:
 def fit_rules(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Learn from documents whose `quality` is 0 or 1; rows without a label teach nothing."""
     names = list(shares())
-    sample = (
-        measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        .select("quality", *names).toPandas()
-    )
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    share = min(1.0, sample_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = measured.join(known, "doc_id").select("quality", *names).toPandas()
     values = {name: sample[name].to_numpy(dtype=float) for name in names}
     return learn_rules(values, sample["quality"].to_numpy() == 0)
 
