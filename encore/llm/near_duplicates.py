@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.blocks import block_pairs, compare_blocks
 from encore.llm.components import components
 from encore.llm.tables import read, saved
 from encore.llm.words import Words, mix, scan, windows
@@ -29,8 +30,6 @@ SKETCH = 32
 #: Sketches of linked documents share at least this part of their values; at the threshold, one
 #: pair in about ten million shares less.
 SHARED_PART = 0.5625
-#: Listed documents are compared in blocks of at most this size.
-BLOCK = 128
 #: A pair goes to the full sets from this estimated similarity on: five deviations below 0.85.
 MAYBE = 0.5
 
@@ -110,15 +109,6 @@ def neighbourhoods(sketched: DataFrame) -> DataFrame:
     return listed.join(hubs, "value").select("doc_id", "hub").distinct()
 
 
-def _blocks(members: DataFrame, block: int) -> DataFrame:
-    """Members of each hub, copied into every pair of blocks that must be compared."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return members.join(sizes, "hub").withColumn("mine", mine).select(
-        "doc_id", "hub", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    ).select("doc_id", "hub", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
-
-
 def _estimates(sketch: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Similarity of pairs: the part of the smallest values of the union that both sketches hold."""
     union = np.sort(np.concatenate([sketch[left], sketch[right]], axis=1), axis=1)
@@ -166,7 +156,7 @@ def _forest(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: in
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, block: int = BLOCK) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Every document with its number of shingles, its component and whether it is the one kept.
 
     `component_id` is the smallest `doc_id` reachable over links. Null, empty and blank texts have
@@ -180,19 +170,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, block: int
     firsts = every.where("digest is not null").join(
         alike.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     members = saved(neighbourhoods(firsts), "neighbourhoods")
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     texts = saved(texts, "neighbour-texts")
 
     def compare(group: pa.Table) -> pa.Table:
-        found = [(w, at) for at, _, w in scan(group["text"], scan_bytes=1 << 60)]
-        hashes, first = shingle_sets(found[0][0])
+        hashes, first = shingle_sets(next(scan(group["text"], scan_bytes=1 << 60))[2])
         links = _forest(group["doc_id"].to_numpy(), hashes, first, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = (
-        _blocks(members, block).join(texts, "doc_id").select("hub", "low", "high", "doc_id", "text")
-        .groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
-    )
+    pairs = saved(block_pairs(members, ["hub"], "doc_id"), "block-pairs")
+    links = compare_blocks(pairs.join(texts, "doc_id"), pairs.count(), ["hub"], compare, "a long, b long")
     joined = components(links).select(F.col("node").alias("first_id"), "component")
     classes = alike.join(joined, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     alone = F.when(F.col("digest").isNull(), F.col("doc_id").cast("string").cast("binary")).otherwise(F.col("digest"))
