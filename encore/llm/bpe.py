@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from encore.llm.tables import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: A task's word table starts anew beyond this many distinct words, which bounds its memory.
-TABLE_WORDS = 300_000
+#: A worker's word table starts anew beyond this many distinct words, which bounds its memory.
+TABLE_WORDS = 600_000
 
 
 class WordTable:
@@ -60,6 +61,18 @@ class WordTable:
         return ids.count(b" ") + bool(ids), ids, b" ".join(map(self.pieces.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_table(definition: str) -> WordTable:
+    """The table of this Python worker, which Spark uses for one task after another."""
+    return WordTable(definition)
+
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words of a text in A-Z lower case, as the tokenizer reads them; control tokens keep their case."""
+    data = (text or "").encode()
+    return (data if b"<|" in data else data.lower()).split()
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """Text of the tokenizer file; by default the one in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -70,7 +83,7 @@ def _each_text(batches: Iterator[pa.RecordBatch], table: WordTable, group: int =
     for batch in batches:
         for at in range(0, len(batch), group):
             part = batch.slice(at, group)
-            words = [(t or "").encode().split() for t in part.column(1).to_pylist()]
+            words = [split_words(t) for t in part.column(1).to_pylist()]
             table.learn(set().union(*words))
             yield part.column(0), [table.encode(w) for w in words]
 
@@ -80,7 +93,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, found in _each_text(batches, WordTable(definition.value)):
+        for keys, found in _each_text(batches, word_table(definition.value)):
             ids = [[int(i) for i in x.split()] for _, x, _ in found]
             yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
@@ -95,7 +108,7 @@ def digest(docs: DataFrame, path: str | None = None) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, found in _each_text(batches, WordTable(definition.value)):
+        for keys, found in _each_text(batches, word_table(definition.value)):
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.array([n for n, _, _ in found], pa.int64()),
                  *(pa.array([hashlib.sha256(x[k]).hexdigest() for x in found], pa.string()) for k in (1, 2))],
