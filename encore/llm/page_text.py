@@ -80,7 +80,8 @@ def parse(html: str) -> Element:
                 break
             if stack[depth].tag in CONTAINERS or stack[depth].tag in MAIN:
                 break
-        dropped = tag in NEVER
+        # A page's header is template; an article's own header holds its headline.
+        dropped = tag in NEVER or tag == "header" and not any(e.tag in MAIN for e in stack)
         if tag in CONTAINERS and not dropped and token[3]:
             dropped = any(ASIDE.search(m) for m in NAMES.findall(token[3]))
         element = Element(tag, dropped)
