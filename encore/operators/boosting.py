@@ -9,10 +9,9 @@ plan and a lost executor only recomputes its own partitions of that table.
 from __future__ import annotations
 
 import itertools
-import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.metrics import hard_prediction, roc_auc
+from encore.operators.tuning import compare_settings
 
 MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
@@ -104,31 +104,11 @@ def grid_search(
 ) -> tuple[list[dict], TreeSettings]:
     """Mean validation AUC of every candidate over ``k`` folds; the best, ties to the earliest.
 
-    ``train`` holds ``features``, ``label`` and ``fold``, and should be checkpointed.
-    Candidates that differ only in their number of trees form a family: each family is fitted once
-    per fold with its largest tree count, and the smaller counts are scored from the first trees
-    of that fit (see ``first_trees``). Fits of different families and folds run concurrently.
+    ``train`` holds ``features``, ``label`` and ``fold``, and should be checkpointed. The fits are
+    dealt out over Spark tasks (see ``encore.operators.tuning``); ``parallelism`` is not used.
     Returns one dict per candidate (settings, mean_auc, chosen) and the chosen settings.
     """
-    lock = threading.Lock()
-    aucs: dict[tuple[int, int], float] = {}
-    families: dict[TreeSettings, list[int]] = {}
-    for ci, s in enumerate(grid):
-        families.setdefault(replace(s, n_trees=0), []).append(ci)
-
-    def run(family: TreeSettings, f: int) -> None:
-        members = families[family]
-        top = max(grid[ci].n_trees for ci in members)
-        model = replace(family, n_trees=top).classifier(seed).fit(train.filter(F.col(fold) != f))
-        validation = train.filter(F.col(fold) == f)
-        for ci in members:
-            auc = validation_auc(first_trees(model, grid[ci].n_trees, train.sparkSession), validation)
-            with lock:
-                aucs[(ci, f)] = auc
-
-    with _pool(parallelism or default_parallelism(train.sparkSession)) as pool:
-        for fut in [pool.submit(run, fam, f) for fam in families for f in range(k)]:
-            fut.result()
+    aucs = compare_settings(train, grid, fold, k, seed)
     means = []
     for ci in range(len(grid)):
         vals = [aucs[(ci, f)] for f in range(k)]
