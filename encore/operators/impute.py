@@ -65,7 +65,8 @@ def _group_modes(rows: DataFrame, keys: list[str], value: str, out_keys: list[st
     """Per group of ``keys``: row_count and the weighted mode of ``value`` (NULL if none)."""
     groups = rows.groupBy(*keys).agg(F.sum("n").cast("long").alias("row_count"))
     modes = weighted_mode(rows, keys, value, "n", mode_name, "_mc").drop("_mc")
-    joined = groups.join(modes, keys, "left")
+    same = [modes[k].eqNullSafe(groups[k]) for k in keys]  # a group with a missing venue has a mode too
+    joined = groups.join(modes, same, "left").select(*[groups[k] for k in keys], "row_count", mode_name)
     return joined.select(*[F.col(k).alias(o) for k, o in zip(keys, out_keys)], "row_count", mode_name)
 
 
@@ -258,7 +259,7 @@ def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_ro
         F.col("section_mode").alias("_sm_mode"), F.lit(True).alias("section_matched"),
     )
     step2 = keep(step1.join(
-        sm, (F.col("price_level") == F.col("_sm_price")) & (F.col("imputed_location") == F.col("_sm_loc")), "left"
+        sm, (F.col("price_level") == F.col("_sm_price")) & F.col("imputed_location").eqNullSafe(F.col("_sm_loc")), "left"
     ).select(
         *step1.columns,
         F.coalesce("section_matched", F.lit(False)).alias("section_matched"),
@@ -277,7 +278,7 @@ def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_ro
         F.col("price_mode").alias("_pm_mode"), F.lit(True).alias("_pm_matched"),
     )
     step3 = keep(step2.join(
-        pm, (F.col("imputed_section") == F.col("_pm_sec")) & (F.col("imputed_location") == F.col("_pm_loc")), "left"
+        pm, (F.col("imputed_section") == F.col("_pm_sec")) & F.col("imputed_location").eqNullSafe(F.col("_pm_loc")), "left"
     ).select(
         *step2.columns,
         F.when(F.col("price_level").isNotNull(), F.col("price_level"))

@@ -14,7 +14,7 @@ from encore.functions.scalar import clip
 from encore.operators.impute import fit_imputation
 from encore.operators.scaling import ScalerStats, feature_drift, fit_scaler
 from encore.plans.features import FEATURES, account_features, subscription_rows
-from encore.plans.training import labelled, trained_state
+from encore.plans.training import labelled, trained_state, training_features
 from encore.sources.csv import write_submission
 from encore.sources.tables import read_table
 
@@ -137,9 +137,8 @@ def run_fill_missing_features(spark, location):
 
 
 def run_scoring_matrix(spark, location):
-    state = trained_state(spark, location)
-    rows = request_features(_requests(spark, location), _features(spark, location, state.imputation))
-    return state.scaler.transform(rows, ["request_no", "account_id"])
+    features, _, stats = training_features(spark, location)
+    return stats.transform(request_features(_requests(spark, location), features), ["request_no", "account_id"])
 
 
 def scored_requests(spark, location, output: str | None = None) -> DataFrame:

@@ -204,7 +204,8 @@ def run_scaler_fit(spark, location):
     return fit_scaler(_labelled_rows(spark, location), FEATURES)
 
 
-def _matrix(spark, location):
+def training_features(spark, location):
+    """Features of every account, those of the labelled ones, and the scaler statistics of the latter."""
     a, s, l = _tables(spark, location)
     imputation = fit_imputation(subscription_rows(s))
     feats = account_features(a, s, model=imputation)
@@ -214,29 +215,29 @@ def _matrix(spark, location):
 
 
 def run_scaler_apply(spark, location):
-    feats, _, stats = _matrix(spark, location)
+    feats, _, stats = training_features(spark, location)
     return stats.transform(feats, ["account_id"])
 
 
 def run_training_matrix(spark, location):
-    _, rows, stats = _matrix(spark, location)
+    _, rows, stats = training_features(spark, location)
     return scaled_matrix(rows, stats)
 
 
 def run_split_features_label(spark, location):
-    _, rows, stats = _matrix(spark, location)
+    _, rows, stats = training_features(spark, location)
     m = scaled_matrix(rows, stats)
     return m.select("account_id", "label", F.array(*[F.col(c) for c in FEATURES]).alias("features"))
 
 
 def run_stratified_folds(spark, location):
-    _, rows, stats = _matrix(spark, location)
+    _, rows, stats = training_features(spark, location)
     # the folding reads its input twice (bucket totals, then ranks), so the input is written once
     return stratified_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=5, seed=SEED)
 
 
 def run_ordered_folds(spark, location):
-    _, rows, stats = _matrix(spark, location)
+    _, rows, stats = training_features(spark, location)
     return ordered_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=3)
 
 
@@ -245,7 +246,11 @@ def run_fold_split(spark, location):
 
 
 def run_grid_search(spark, location):
-    return tuning_frame(spark, trained_state(spark, location).tuning)
+    """Mean validation AUC of every setting; no final model is fitted for it."""
+    _, rows, stats = training_features(spark, location)
+    folded = ordered_folds(materialize(scaled_matrix(rows, stats)), k=3, name="tune_fold")
+    tuning, _ = grid_search(fit_table(folded, FEATURES, ["tune_fold"]), settings_grid(), fold="tune_fold", k=3, seed=SEED)
+    return tuning_frame(spark, tuning)
 
 
 def run_train_ensemble(spark, location):
@@ -259,7 +264,7 @@ def run_out_of_fold_scores(spark, location):
 def run_boosted_trees(spark, location):
     """One model with the chosen settings on every labelled row, scoring the same rows."""
     state = trained_state(spark, location)
-    _, rows, stats = _matrix(spark, location)
+    _, rows, stats = training_features(spark, location)
     table = fit_table(scaled_matrix(rows, stats), FEATURES, [])
     model = state.settings.classifier(SEED).fit(table)
     scored = with_probability(model, table)
@@ -294,7 +299,7 @@ def run_predict_probability(spark, location):
 def run_model_save_load(spark, location):
     """Score the training matrix with the ensemble in memory and as reloaded in a new session."""
     state = trained_state(spark, location)
-    _, rows, _ = _matrix(spark, location)
+    _, rows, _ = training_features(spark, location)
     before = state.score(rows, ["account_id"]).withColumnRenamed("probability", "score_before")
     from encore.sources.storage import run_folder
     path = run_folder(spark, "saved-ensemble")

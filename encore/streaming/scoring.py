@@ -6,17 +6,16 @@ and written to a folder named after its batch id, replacing that folder if the b
 after a failure; together with the checkpointed source progress every line is written exactly
 once.
 
-Only the very first request line can be a header, and request files arrive in line order, so only
-the first batch that writes output checks its first line; it records its batch id, so a replay of
-that batch checks again and later 'ID' lines stay ordinary ids.
+Only the very first request line can be a header. Its line number is read before the stream
+starts, so files may arrive in any order, and later 'ID' lines stay ordinary ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.plans.scoring import request_features, submission
-from encore.sources.storage import path_exists
 from encore.sources.tables import SCHEMAS
 
 
@@ -25,18 +24,17 @@ def request_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
             .option("maxFilesPerTrigger", files_per_trigger).load(source))
 
 
-def start_request_scoring(stream: DataFrame, features: DataFrame, state, output: str, checkpoint: str):
-    """Start the query writing request_no, ID, Predicted under ``output/batch=<id>``."""
-    marker = f"{output}/_first_batch"
+def start_request_scoring(stream: DataFrame, features: DataFrame, state, output: str, checkpoint: str,
+                          first_request: int | None):
+    """Start the query writing request_no, ID, Predicted under ``output/batch=<id>``.
 
+    ``first_request`` is the smallest line number of the whole request list. Only that line can be a
+    header, in whichever batch its file arrives.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if path_exists(spark, marker):
-            first_batch = int(spark.read.text(marker).first()[0])
-        else:
-            spark.createDataFrame([(str(batch_id),)], "b string").coalesce(1).write.mode("overwrite").text(marker)
-            first_batch = batch_id
-        rows = request_features(batch, features, header=(batch_id == first_batch))
+        header = (F.col("request_no") == F.lit(first_request)) & (F.col("account_id") == "ID")
+        lines = batch.where(~F.coalesce(header, F.lit(False)))
+        rows = request_features(lines, features, header=False)
         scored = submission(state.score(rows, ["request_no", "account_id"]))
         scored.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
@@ -47,7 +45,9 @@ def start_request_scoring(stream: DataFrame, features: DataFrame, state, output:
 def score_request_stream(spark: SparkSession, source: str, features: DataFrame, state, output: str,
                          checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     """Score every request file now in ``source`` and return all written rows."""
-    q = start_request_scoring(request_stream(spark, source, files_per_trigger), features, state, output, checkpoint)
+    stream = request_stream(spark, source, files_per_trigger)
+    first = spark.read.schema(stream.schema).parquet(source).agg(F.min("request_no")).first()[0]
+    q = start_request_scoring(stream, features, state, output, checkpoint, first)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
