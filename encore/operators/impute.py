@@ -15,22 +15,27 @@ re-reading the (very large) row table once per step, the fit makes one pass that
 distinct (package, location, section, price_level) combination -- with map-side partial
 aggregation, so skewed values collapse before the shuffle -- and runs all four steps on that
 small count table. The result is a lookup from raw combination to imputed values and codes,
-applied to the rows by a single broadcast hash join (size checked first).
+joined to the rows once.
+
+The same steps apply saved statistics to rows that came later: a value that is present always
+stays, a group never seen takes the column's mode over all rows, and a package or section that has
+no code takes the first number after all known codes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from encore.operators.modes import weighted_mode
+from encore.sources.storage import materialize
 
 CATEGORY_COLUMNS = ("package", "location", "section", "price_level")
 ENCODED_COLUMNS = ("package", "section")
+STATISTICS = ("global_modes", "section_modes", "price_modes", "vocabulary")
 
 
 def category_counts(subs: DataFrame) -> DataFrame:
@@ -38,46 +43,95 @@ def category_counts(subs: DataFrame) -> DataFrame:
     return subs.groupBy(*CATEGORY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def global_modes_from_counts(counts: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
+def settled(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """The computed rows of `df`, and their number, so that later steps do not compute them again.
+
+    Up to `max_rows` rows become a literal table, which joins without a shuffle; more are written
+    in the shared folder. Only where the rows are held differs, never what is computed from them.
+    """
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows <= max_rows:
+        return df.sparkSession.createDataFrame(head, df.schema).coalesce(1), head.num_rows
+    written = materialize(df)
+    return written, written.count()
+
+
+def global_modes_from_counts(counts: DataFrame) -> DataFrame:
     """column_name, mode_value, mode_row_count for each column, from a weighted count table."""
-    spark = counts.sparkSession
-    parts = []
-    for c in columns:
-        m = weighted_mode(counts, [], c, "n", "mode_value", "mode_row_count")
-        parts.append(m.select(F.lit(c).alias("column_name"), "mode_value", "mode_row_count"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    values = counts.select("n", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS])))
+    found = weighted_mode(values, ["column_name"], "value", "n", "mode_value", "mode_row_count")
+    names = counts.sparkSession.createDataFrame([(c,) for c in CATEGORY_COLUMNS], "column_name string")
     return names.join(found, "column_name", "left").select(
         "column_name", "mode_value", F.coalesce("mode_row_count", F.lit(0)).cast("long").alias("mode_row_count")
     )
 
 
-def _wide_modes(global_modes: DataFrame) -> DataFrame:
-    """The long global-mode table as one row with a ``<column>_mode`` field per column."""
-    return global_modes.groupBy().pivot("column_name", list(CATEGORY_COLUMNS)).agg(
-        F.first("mode_value")
-    ).select(*[F.col(c).alias(f"{c}_mode") for c in CATEGORY_COLUMNS])
-
-
 def _group_modes(rows: DataFrame, keys: list[str], value: str, out_keys: list[str], mode_name: str) -> DataFrame:
     """Per group of ``keys``: row_count and the weighted mode of ``value`` (NULL if none)."""
-    groups = rows.groupBy(*keys).agg(F.sum("n").cast("long").alias("row_count"))
-    modes = weighted_mode(rows, keys, value, "n", mode_name, "_mc").drop("_mc")
-    same = [modes[k].eqNullSafe(groups[k]) for k in keys]  # a group with a missing venue has a mode too
-    joined = groups.join(modes, same, "left").select(*[groups[k] for k in keys], "row_count", mode_name)
-    return joined.select(*[F.col(k).alias(o) for k, o in zip(keys, out_keys)], "row_count", mode_name)
-
-
-def _vocabulary(values: DataFrame, column_name: str) -> DataFrame:
-    """Distinct values numbered from 0 in code-point order, NULL after every value."""
-    w = Window.orderBy(F.col("value").asc_nulls_last())
-    return values.distinct().select(
-        F.lit(column_name).alias("column_name"), "value", (F.row_number().over(w) - 1).cast("long").alias("code")
+    counted = rows.groupBy(*keys, value).agg(F.sum("n").alias("n"))
+    best = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("n")).alias("neg_count"), F.col(value).alias("value"))))
+    groups = counted.groupBy(*keys).agg(F.sum("n").cast("long").alias("row_count"), best.alias("best"))
+    return groups.select(*[F.col(k).alias(o) for k, o in zip(keys, out_keys)], "row_count",
+                         F.col("best.value").alias(mode_name))
+
+
+def _fill_from_groups(rows: DataFrame, modes: DataFrame, keys: dict[str, str], column: str, mode_name: str,
+                      default: Column, matched: str) -> DataFrame:
+    """`rows` with imputed_<column> and whether their group, by row column and group column, is known."""
+    side = modes.select(*[F.col(g).alias(f"_{g}") for g in keys.values()], F.col(mode_name).alias("_mode"),
+                        F.lit(True).alias("_known"))
+    first, second = [(F.col(r), F.col(f"_{g}")) for r, g in keys.items()]
+    joined = rows.join(side, (first[0] == first[1]) & second[0].eqNullSafe(second[1]), "left")
+    return joined.select(
+        *rows.columns, F.coalesce("_known", F.lit(False)).alias(matched),
+        F.when(F.col(column).isNotNull(), F.col(column)).when(F.col("_known"), F.col("_mode")).otherwise(default)
+        .alias(f"imputed_{column}"),
     )
 
 
+def _fill_overall(rows: DataFrame, overall: dict[str, str | None]) -> DataFrame:
+    """`rows` with the imputed package and location."""
+    return rows.select("*", *[F.coalesce(F.col(c), F.lit(overall[c]).cast("string")).alias(f"imputed_{c}")
+                              for c in ("package", "location")])
+
+
+def _fill_section(rows: DataFrame, section_modes: DataFrame, overall: dict[str, str | None]) -> DataFrame:
+    keys = {"price_level": "price_level", "imputed_location": "location"}
+    default = F.lit(overall["section"]).cast("string")
+    return _fill_from_groups(rows, section_modes, keys, "section", "section_mode", default, "section_matched")
+
+
+def _fill_price(rows: DataFrame, price_modes: DataFrame, overall: dict[str, str | None]) -> DataFrame:
+    keys = {"imputed_section": "section", "imputed_location": "location"}
+    default = F.lit(overall["price_level"]).cast("string")
+    return _fill_from_groups(rows, price_modes, keys, "price_level", "price_mode", default, "price_matched")
+
+
+def _with_codes(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The lookup table: raw values, imputed values and codes."""
+    sizes = {r.column_name: r.n for r in vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for c in ENCODED_COLUMNS:
+        side = vocabulary.filter(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        rows = rows.join(side, F.col(f"imputed_{c}").eqNullSafe(F.col("_value")), "left").select(
+            *rows.columns, F.coalesce("_code", F.lit(sizes.get(c, 0))).cast("long").alias(f"{c}_code"))
+    return rows.select(*CATEGORY_COLUMNS, *[f"imputed_{c}" for c in CATEGORY_COLUMNS], "section_matched",
+                       *[f"{c}_code" for c in ENCODED_COLUMNS])
+
+
+def _vocabulary(rows: DataFrame) -> DataFrame:
+    """Distinct imputed packages and sections numbered from 0 in code-point order, NULL after every value."""
+    values = rows.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"imputed_{c}").alias("value")) for c in ENCODED_COLUMNS]))).distinct()
+    w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_last())
+    return values.select("column_name", "value", (F.row_number().over(w) - 1).cast("long").alias("code"))
+
+
+def _overall(global_modes: DataFrame) -> dict[str, str | None]:
+    """The mode over all rows of each of the four columns."""
+    return {r.column_name: r.mode_value for r in global_modes.collect()}
+
+
 @dataclass
 class ImputationModel:
     """Fitted imputation statistics and code vocabularies.
@@ -86,36 +140,48 @@ class ImputationModel:
     section_modes: price_level, location, row_count, section_mode
     price_modes:   section, location, row_count, price_mode
     vocabulary:    column_name, value, code
-    lookup:        raw package, location, section, price_level -> imputed values, codes
+    lookup:        raw package, location, section, price_level -> imputed values, codes, for the
+                   combinations of the rows it was fitted on; None in a model meant for any rows
     """
 
     global_modes: DataFrame
     section_modes: DataFrame
     price_modes: DataFrame
     vocabulary: DataFrame
-    lookup: DataFrame
+    lookup: DataFrame | None = None
     lookup_rows: int | None = None
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     def transform(self, subs: DataFrame) -> DataFrame:
         """Add imputed_<c> for the four category columns, section_matched and the two codes.
 
-        ``subs`` must already have its null tokens replaced by NULL. The lookup has one row per
-        distinct raw combination; its size was measured at fit time, so it is broadcast without
-        another counting pass when it is within the bound.
+        ``subs`` must already have its null tokens replaced by NULL. A freshly fitted model takes
+        the rows it was fitted on; use ``for_any_rows`` to apply it to others.
         """
-        return lookup_join(subs, self.lookup, list(CATEGORY_COLUMNS), "left", null_safe=True,
-                           max_rows=self.max_broadcast_rows, known_rows=self.lookup_rows)
+        lookup, rows = self.lookup, self.lookup_rows
+        if lookup is None:
+            lookup, rows = self.lookup_for(subs.select(*CATEGORY_COLUMNS).distinct())
+        return lookup_join(subs, lookup, list(CATEGORY_COLUMNS), "left", null_safe=True,
+                           max_rows=self.max_broadcast_rows, known_rows=rows)
+
+    def lookup_for(self, combinations: DataFrame) -> tuple[DataFrame, int]:
+        """Imputed values and codes of distinct raw combinations, seen at fit time or not."""
+        overall = _overall(self.global_modes)
+        rows = _fill_overall(settled(combinations, self.max_broadcast_rows)[0], overall)
+        rows = _fill_price(_fill_section(rows, self.section_modes, overall), self.price_modes, overall)
+        return settled(_with_codes(rows, self.vocabulary), self.max_broadcast_rows)
+
+    def for_any_rows(self) -> "ImputationModel":
+        """The same statistics, applied to whatever combinations the given rows hold."""
+        return replace(self, lookup=None, lookup_rows=None)
 
     def save(self, path: str) -> None:
-        for name in ("global_modes", "section_modes", "price_modes", "vocabulary", "lookup"):
+        for name in STATISTICS:
             getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ImputationModel":
-        parts = {n: spark.read.parquet(f"{path}/{n}")
-                 for n in ("global_modes", "section_modes", "price_modes", "vocabulary", "lookup")}
-        return cls(**parts)
+        return cls(**{n: spark.read.parquet(f"{path}/{n}") for n in STATISTICS})
 
     def codes(self, column_name: str) -> DataFrame:
         """value, code of one encoded column."""
@@ -127,182 +193,20 @@ def fit_imputation(subs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_
     return fit_imputation_from_counts(category_counts(subs), max_broadcast_rows)
 
 
-def _local(df: DataFrame) -> DataFrame:
-    """The same rows as a driver-side table; only used for tables within the broadcast bound."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
-
-
 def fit_imputation_from_counts(counts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> ImputationModel:
     """Fit from a table of (package, location, section, price_level, n) row counts."""
-    # The count table is bounded by the category domains, not by the row count. One pass over the
-    # rows (partial aggregation first, so skewed values collapse map-side) computes it; when it is
-    # within the bound it is taken to the driver as a small local table, every statistic is
-    # computed from that, and the lookup is kept as a local table too. Later plans then hold a
-    # small literal table instead of the whole fit, and nothing stays cached. Above the bound the
-    # fit stays distributed on a persisted count table.
-    spark = counts.sparkSession
-    head = counts.limit(max_broadcast_rows + 1).collect()
-    small = len(head) <= max_broadcast_rows
-    if small:
-        # one partition: every later grouping and join on it is satisfied without an exchange
-        counts = spark.createDataFrame(head, counts.schema).coalesce(1)
-        rows = len(head)
-    else:
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = counts.count()
-    if small:
-        return _fit_local(counts, rows, max_broadcast_rows)
-    return _fit_from_counts(counts, rows, small, max_broadcast_rows)
-
-
-def _weighted_best(value: str, weight: str, window) -> "F.Column":
-    """(neg_count, value) with the highest weight in the window, ties to the smallest value."""
-    v = F.col(value)
-    return F.min(F.when(v.isNotNull(), F.struct((-F.col(weight)).alias("neg_count"), v.alias("value")))).over(window)
-
-
-def _fit_local(counts: DataFrame, rows: int, max_broadcast_rows: int) -> ImputationModel:
-    """The fit as one windowed query over the single-partition count table, collected once.
-
-    Within one partition the windows need no exchange, only sorts; the result has one row per
-    combination and carries every statistic, so the reporting tables are projections of it.
-    """
-    W = Window.partitionBy
-    everything = Window.partitionBy()
-    t = counts.select(
-        "*", *[F.sum("n").over(W(c)).alias(f"_t_{c}") for c in CATEGORY_COLUMNS]
-    ).select(
-        *CATEGORY_COLUMNS, "n", *[_weighted_best(c, f"_t_{c}", everything).alias(f"_g_{c}") for c in CATEGORY_COLUMNS]
-    ).select(
-        "*", F.coalesce("package", "_g_package.value").alias("imputed_package"),
-        F.coalesce("location", "_g_location.value").alias("imputed_location"),
-    )
-    sec_group = ["price_level", "imputed_location"]
-    t = t.select(
-        "*", F.sum("n").over(W(*sec_group)).alias("_sg_rows"),
-        F.sum("n").over(W(*sec_group, "section")).alias("_sg_n"),
-    ).select("*", _weighted_best("section", "_sg_n", W(*sec_group)).alias("_sg_mode")).select(
-        "*", F.col("price_level").isNotNull().alias("section_matched"),
-        F.when(F.col("section").isNotNull(), F.col("section"))
-        .when(F.col("price_level").isNotNull(), F.col("_sg_mode.value"))
-        .otherwise(F.col("_g_section.value")).alias("imputed_section"),
-    )
-    price_group = ["imputed_section", "imputed_location"]
-    t = t.select(
-        "*", F.sum("n").over(W(*price_group)).alias("_pg_rows"),
-        F.sum("n").over(W(*price_group, "price_level")).alias("_pg_n"),
-    ).select("*", _weighted_best("price_level", "_pg_n", W(*price_group)).alias("_pg_mode")).select(
-        "*", F.when(F.col("price_level").isNotNull(), F.col("price_level"))
-        .when(F.col("imputed_section").isNotNull(), F.col("_pg_mode.value"))
-        .otherwise(F.col("_g_price_level.value")).alias("imputed_price_level"),
-    )
-    t = t.select(
-        "*",
-        (F.dense_rank().over(Window.orderBy(F.col("imputed_package").asc_nulls_last())) - 1).cast("long").alias(
-            "package_code"),
-        (F.dense_rank().over(Window.orderBy(F.col("imputed_section").asc_nulls_last())) - 1).cast("long").alias(
-            "section_code"),
-    )
-    fitted = _local(t).coalesce(1)
-
-    first = fitted.limit(1)
-    global_modes = None
-    for c in CATEGORY_COLUMNS:
-        part = first.select(
-            F.lit(c).alias("column_name"), F.col(f"_g_{c}.value").alias("mode_value"),
-            F.coalesce(-F.col(f"_g_{c}.neg_count"), F.lit(0)).cast("long").alias("mode_row_count"),
-        )
-        global_modes = part if global_modes is None else global_modes.unionByName(part)
-    section_modes = fitted.filter(F.col("price_level").isNotNull()).select(
-        "price_level", F.col("imputed_location").alias("location"), F.col("_sg_rows").cast("long").alias("row_count"),
-        F.col("_sg_mode.value").alias("section_mode"),
-    ).distinct()
-    price_modes = fitted.filter(F.col("imputed_section").isNotNull()).select(
-        F.col("imputed_section").alias("section"), F.col("imputed_location").alias("location"),
-        F.col("_pg_rows").cast("long").alias("row_count"), F.col("_pg_mode.value").alias("price_mode"),
-    ).distinct()
-    vocabulary = fitted.select(F.lit("package").alias("column_name"), F.col("imputed_package").alias("value"),
-                               F.col("package_code").alias("code")).distinct().unionByName(
-        fitted.select(F.lit("section").alias("column_name"), F.col("imputed_section").alias("value"),
-                      F.col("section_code").alias("code")).distinct())
-    lookup = fitted.select(
-        *CATEGORY_COLUMNS, "imputed_package", "imputed_location", "imputed_section", "imputed_price_level",
-        "section_matched", "package_code", "section_code",
-    )
-    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, lookup, rows, max_broadcast_rows)
-
-
-def _fit_from_counts(counts: DataFrame, rows: int, small: bool, max_broadcast_rows: int) -> ImputationModel:
-    # Each step refers to the previous one more than once; keeping every step's (small) result
-    # stops the plan of the last step from re-deriving the first ones many times over.
     def keep(df: DataFrame) -> DataFrame:
-        if small:
-            return _local(df).coalesce(1)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return settled(df, max_broadcast_rows)[0]
 
+    counts = keep(counts)
     global_modes = keep(global_modes_from_counts(counts))
-    gm = F.broadcast(_wide_modes(global_modes))
-
-    step1 = keep(counts.crossJoin(gm).select(
-        *CATEGORY_COLUMNS, "n",
-        F.coalesce("package", "package_mode").alias("imputed_package"),
-        F.coalesce("location", "location_mode").alias("imputed_location"),
-        "section_mode", "price_level_mode",
-    ))
-
-    section_modes = keep(_group_modes(
-        step1.filter(F.col("price_level").isNotNull()), ["price_level", "imputed_location"], "section",
-        ["price_level", "location"], "section_mode_g",
-    ).withColumnRenamed("section_mode_g", "section_mode"))
-    sm = section_modes.select(
-        F.col("price_level").alias("_sm_price"), F.col("location").alias("_sm_loc"),
-        F.col("section_mode").alias("_sm_mode"), F.lit(True).alias("section_matched"),
-    )
-    step2 = keep(step1.join(
-        sm, (F.col("price_level") == F.col("_sm_price")) & F.col("imputed_location").eqNullSafe(F.col("_sm_loc")), "left"
-    ).select(
-        *step1.columns,
-        F.coalesce("section_matched", F.lit(False)).alias("section_matched"),
-        F.when(F.col("section").isNotNull(), F.col("section"))
-        .when(F.col("section_matched"), F.col("_sm_mode"))
-        .otherwise(F.col("section_mode"))
-        .alias("imputed_section"),
-    ))
-
-    price_modes = keep(_group_modes(
-        step2.filter(F.col("imputed_section").isNotNull()), ["imputed_section", "imputed_location"], "price_level",
-        ["section", "location"], "price_mode",
-    ))
-    pm = price_modes.select(
-        F.col("section").alias("_pm_sec"), F.col("location").alias("_pm_loc"),
-        F.col("price_mode").alias("_pm_mode"), F.lit(True).alias("_pm_matched"),
-    )
-    step3 = keep(step2.join(
-        pm, (F.col("imputed_section") == F.col("_pm_sec")) & F.col("imputed_location").eqNullSafe(F.col("_pm_loc")), "left"
-    ).select(
-        *step2.columns,
-        F.when(F.col("price_level").isNotNull(), F.col("price_level"))
-        .when(F.col("_pm_matched"), F.col("_pm_mode"))
-        .otherwise(F.col("price_level_mode"))
-        .alias("imputed_price_level"),
-    ))
-
-    vocabulary = keep(_vocabulary(step3.select(F.col("imputed_package").alias("value")), "package").unionByName(
-        _vocabulary(step3.select(F.col("imputed_section").alias("value")), "section")
-    ))
-    vocab = F.broadcast(vocabulary) if small else vocabulary
-    pk = vocab.filter(F.col("column_name") == "package").select(
-        F.col("value").alias("_pv"), F.col("code").alias("package_code"))
-    sc = vocab.filter(F.col("column_name") == "section").select(
-        F.col("value").alias("_sv"), F.col("code").alias("section_code"))
-
-    lookup = (
-        step3.join(pk, step3["imputed_package"].eqNullSafe(pk["_pv"]), "left")
-        .join(sc, step3["imputed_section"].eqNullSafe(sc["_sv"]), "left")
-        .select(
-            *CATEGORY_COLUMNS, "imputed_package", "imputed_location", "imputed_section", "imputed_price_level",
-            "section_matched", "package_code", "section_code",
-        )
-    )
-    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, keep(lookup), rows,
-                           max_broadcast_rows)
+    overall = _overall(global_modes)
+    filled = _fill_overall(counts, overall)
+    section_modes = keep(_group_modes(filled.filter(F.col("price_level").isNotNull()), ["price_level", "imputed_location"],
+                                      "section", ["price_level", "location"], "section_mode"))
+    filled = keep(_fill_section(filled, section_modes, overall))
+    price_modes = keep(_group_modes(filled.filter(F.col("imputed_section").isNotNull()), ["imputed_section", "imputed_location"],
+                                    "price_level", ["section", "location"], "price_mode"))
+    vocabulary = keep(_vocabulary(filled))
+    lookup, rows = settled(_with_codes(_fill_price(filled, price_modes, overall), vocabulary), max_broadcast_rows)
+    return ImputationModel(global_modes, section_modes, price_modes, vocabulary, lookup, rows, max_broadcast_rows)

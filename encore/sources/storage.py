@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,9 +45,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Use it before a plan reads the same input several times (a sampling pass, then the final
     pass): later passes read the written table instead of replaying its lineage. Without a shared
-    folder the frame comes back unchanged and each pass recomputes it, with the same result.
+    folder the rows are kept in the executors' memory and disk, and recomputed where one is lost.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        return df
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from encore.operators.impute import fit_imputation
+from encore.operators.impute import ImputationModel, fit_imputation
 from encore.plans.features import clean_subscriptions, subscription_features
+from encore.sources.storage import run_folder
 from encore.sources.tables import SCHEMAS
 
 COLS = ["account_id", "season", "package", "no_seats", "location", "section", "price_level",
@@ -74,3 +75,24 @@ def test_house_account_like_skew(spark):
     assert feats["house"].subscription_count == 500 and feats["house"].no_seats == 1000.0
     assert feats["x"].subscription_count == 3 and feats["x"].price_level == 2.0
     assert feats["house"].multiple_subs_binary == 500
+
+
+def test_saved_statistics_keep_every_present_value(spark):
+    fit_imputation(rows(spark, DATA)).save(path := run_folder(spark, "imputation"))
+    later = [
+        ("d", "Full", "Park", "Tier", "9"),   # known values in a combination never seen, and a new price
+        ("d", "Solo", "Hall", "Loge", "1"),   # a package and a section without codes
+        ("d", None, "Hall", None, "1"),       # filled as at fit time
+        ("d", "Full", "Park", None, "9"),     # a group never seen takes the overall mode
+    ]
+    got = {(r.package, r.section, r.price_level): r
+           for r in ImputationModel.load(spark, path).transform(rows(spark, later)).collect()}
+    r = got["Full", "Tier", "9"]
+    assert (r.imputed_package, r.imputed_location, r.imputed_section, r.imputed_price_level) == ("Full", "Park", "Tier", "9")
+    assert (r.package_code, r.section_code) == (0, 1)
+    r = got["Solo", "Loge", "1"]
+    assert (r.imputed_package, r.imputed_section, r.package_code, r.section_code) == ("Solo", "Loge", 3, 3)
+    r = got[None, None, "1"]
+    assert (r.imputed_package, r.imputed_section, r.section_matched) == ("Trio", "Box", True)
+    r = got["Full", None, "9"]
+    assert (r.imputed_section, r.section_matched) == ("Box", False)
