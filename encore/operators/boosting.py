@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.metrics import hard_prediction, roc_auc
 from encore.operators.tuning import compare_settings
+from encore.sources.storage import is_finished, mark_finished
 
 MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
@@ -129,11 +130,27 @@ def tuning_frame(spark, rows: list[dict]) -> DataFrame:
 
 def fit_members(
     train: DataFrame, settings: TreeSettings, fold: str = "fold", k: int = 5, seed: int = 42, parallelism: int = 5,
+    folder: str | None = None,
 ) -> list[GBTClassificationModel]:
-    """One model per fold i, fitted on the rows of every other fold."""
+    """One model per fold i, fitted on the rows of every other fold.
+
+    With ``folder`` each model is saved there as soon as it is fitted, and models that an earlier,
+    interrupted run finished are loaded instead of fitted again.
+    """
+    spark = train.sparkSession
+
+    def member(i: int) -> GBTClassificationModel:
+        path = f"{folder}/member_{i}"
+        if folder and is_finished(spark, f"{path}-done"):
+            return GBTClassificationModel.load(path)
+        model = settings.classifier(seed).fit(train.filter(F.col(fold) != i))
+        if folder:
+            model.write().overwrite().save(path)
+            mark_finished(spark, f"{path}-done")
+        return model
+
     with _pool(parallelism) as pool:
-        futs = [pool.submit(lambda f=f: settings.classifier(seed).fit(train.filter(F.col(fold) != f))) for f in range(k)]
-        return [fu.result() for fu in futs]
+        return list(pool.map(member, range(k)))
 
 
 def out_of_fold(members: Sequence[GBTClassificationModel], train: DataFrame, fold: str = "fold",

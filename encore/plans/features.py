@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import REFERENCE_YEAR
 from encore.functions.scalar import (
@@ -29,7 +30,7 @@ from encore.functions.scalar import (
     years_before,
 )
 from encore.operators.impute import ImputationModel, fit_imputation
-from encore.sources.tables import normalize_nulls, read_table
+from encore.sources.tables import SCHEMAS, normalize_nulls, read_table
 
 DONATION_AMOUNTS = ("amount_donated_2013", "amount_donated_lifetime", "no_donations_lifetime")
 ACCOUNT_FEATURES = DONATION_AMOUNTS + ("has_donated", "years_since_first_donation")
@@ -78,7 +79,7 @@ def first_donation(accounts: DataFrame, reference_year: int = REFERENCE_YEAR) ->
 
 
 def clean_accounts(accounts: DataFrame, reference_year: int = REFERENCE_YEAR) -> DataFrame:
-    """account_id and the five donation features, in one narrow projection."""
+    """account_id, the five donation features and any added numeric columns, in one narrow projection."""
     a = normalize_nulls(accounts, DONATION_AMOUNTS + ("first_donated",))
     year = F.year(parse_ymd_hms("first_donated"))
     return a.select(
@@ -86,9 +87,16 @@ def clean_accounts(accounts: DataFrame, reference_year: int = REFERENCE_YEAR) ->
         *[number_or_zero(c).alias(c) for c in DONATION_AMOUNTS],
         F.col("first_donated").isNotNull().cast("long").alias("has_donated"),
         F.coalesce(years_before(reference_year, year), F.lit(0)).cast("long").alias("years_since_first_donation"),
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in added_numbers(accounts)],
     )
 
 
+def added_numbers(accounts: DataFrame) -> list[str]:
+    """Numeric columns that an export adds to the declared account columns; each is a feature too."""
+    declared = set(SCHEMAS["accounts"].names)
+    return [f.name for f in accounts.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in declared]
+
+
 def with_unique_key(df: DataFrame, key: str = "account_id") -> DataFrame:
     """Group by the key, stopping the job if a key is NULL or occurs more than once.
 
@@ -100,7 +108,9 @@ def with_unique_key(df: DataFrame, key: str = "account_id") -> DataFrame:
     bad = F.col(key).isNull() | (F.col("_rows") > 1)
     check = F.when(bad, F.raise_error(F.concat(F.lit(f"null or repeated {key}: "),
                                                 F.coalesce(F.col(key), F.lit("NULL")))))
-    return g.filter(F.coalesce(check.isNull(), F.lit(True))).drop("_rows")
+    # The id makes the filter non-deterministic: Spark would otherwise drop NULL keys, which a
+    # following join cannot match, before they are checked.
+    return g.filter(F.coalesce(check.isNull(), F.lit(True)) & (F.monotonically_increasing_id() >= 0)).drop("_rows")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -174,11 +184,14 @@ def account_features(
     accounts: DataFrame, subscriptions: DataFrame, reference_year: int = REFERENCE_YEAR,
     model: ImputationModel | None = None,
 ) -> DataFrame:
-    """The 16-column feature table: one row per account, zeros for accounts without history."""
+    """The feature table: one row per account, zeros for accounts without history.
+
+    It has 16 columns, and any numeric columns added to the accounts after them.
+    """
     history = subscription_features(clean_subscriptions(subscriptions, model, reference_year))
     accts = with_unique_key(clean_accounts(accounts, reference_year))
     joined = accts.join(history, "account_id", "left")
-    return joined.na.fill(0, list(HISTORY_FEATURES)).select("account_id", *FEATURES)
+    return joined.na.fill(0, list(HISTORY_FEATURES)).select("account_id", *FEATURES, *added_numbers(accounts))
 
 
 def attach_history(accounts: DataFrame, subscriptions: DataFrame, reference_year: int = REFERENCE_YEAR) -> DataFrame:

@@ -14,7 +14,7 @@ from encore.functions.scalar import clip
 from encore.operators.impute import fit_imputation
 from encore.operators.scaling import ScalerStats, feature_drift, fit_scaler
 from encore.plans.features import FEATURES, account_features, subscription_rows
-from encore.plans.training import labelled, trained_state, training_features
+from encore.plans.training import labelled, numeric_feature_columns, trained_state, training_features
 from encore.sources.csv import write_submission
 from encore.sources.tables import read_table
 
@@ -48,13 +48,14 @@ def fill_missing_features(rows: DataFrame, features=FEATURES) -> DataFrame:
 
 
 def request_features(requests: DataFrame, features: DataFrame, header: bool = True) -> DataFrame:
-    """request_no, account_id and the fifteen zero-filled features of every remaining line.
+    """request_no, account_id and the zero-filled features of every remaining line.
 
     With ``header`` the first line is dropped when it is the header word.
     """
     rows = drop_header_request(requests) if header else requests
     joined = join_scoring_ids(rows, features)
-    return fill_missing_features(joined).select("request_no", "account_id", *FEATURES)
+    names = [c for c in features.columns if c != "account_id"]
+    return fill_missing_features(joined, names).select("request_no", "account_id", *names)
 
 
 def prediction_projection(rows: DataFrame, score: str) -> DataFrame:
@@ -106,7 +107,8 @@ def request_drift(requests: DataFrame, features: DataFrame, labels: DataFrame) -
     labelled accounts, so a flagged feature is one whose standardised values no longer centre near
     zero with unit spread.
     """
-    stats = ScalerStats.from_frame(fit_scaler(labelled(features, labels), FEATURES))
+    rows = labelled(features, labels)
+    stats = ScalerStats.from_frame(fit_scaler(rows, numeric_feature_columns(rows)))
     return feature_drift(request_features(requests, features), stats)
 
 

@@ -12,12 +12,15 @@
 6. out-of-fold scores and their evaluation summary;
 7. members, scaler statistics, code vocabularies, tuning table and summary saved together.
 
-A finished state is found again by its folder (``state_folder``) and loaded instead of retrained,
-so scoring runs in a separate job from training.
+A finished state is found again by its folder and loaded instead of retrained, so scoring runs in a
+separate job from training. The folder is named for the settings and for the input files, so changed
+tables are trained on anew. A stopped training run continues from the tuning table and the members
+it had finished.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 from dataclasses import asdict, dataclass
@@ -45,13 +48,13 @@ from encore.operators.folds import fold_roles, ordered_folds, stratified_folds
 from encore.operators.impute import ImputationModel, fit_imputation
 from encore.operators.metrics import evaluation_summary, hard_prediction
 from encore.operators.scaling import ScalerStats, fit_scaler
-from encore.plans.features import FEATURES, account_features, subscription_rows
-from encore.sources.storage import materialize, path_exists, state_folder
-from encore.sources.tables import read_table
+from encore.plans.features import account_features, subscription_rows
+from encore.sources.storage import fingerprint, is_finished, mark_finished, materialize, run_folder, state_folder
+from encore.sources.tables import read_table, table_path
 
 ROWS_PER_FIT_PARTITION = 100_000
 # Bumped whenever the saved training state changes layout or meaning.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -71,12 +74,15 @@ def scaled_matrix(labelled_rows: DataFrame, stats: ScalerStats) -> DataFrame:
 
 
 def fit_table(matrix: DataFrame, features, fold_cols: list[str]) -> DataFrame:
-    """account_id, label, folds and the feature vector, checkpointed in a size-matched layout."""
-    spark = matrix.sparkSession
+    """account_id, label, folds and the feature vector, checkpointed in a layout set by the rows alone.
+
+    Row sampling draws by partition and position, so a fixed place for every account makes fits on
+    the same rows equal, however the rows arrived and however many cores there are.
+    """
     base = matrix.select("account_id", "label", *fold_cols, feature_vector(features).alias("features"))
     rows = base.count()
-    parts = max(1, min(-(-rows // ROWS_PER_FIT_PARTITION), spark.sparkContext.defaultParallelism * 4))
-    return base.repartition(parts).checkpoint(eager=True)
+    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    return base.repartition(parts, "account_id").sortWithinPartitions("account_id").checkpoint(eager=True)
 
 
 @dataclass
@@ -123,57 +129,58 @@ class TrainedState:
 
 def train_ensemble(
     accounts: DataFrame, subscriptions: DataFrame, labels: DataFrame, grid=None, seed: int = SEED,
-    tuning_folds: int = 3, members: int = 5, parallelism: int | None = None,
+    tuning_folds: int = 3, members: int = 5, parallelism: int | None = None, folder: str | None = None,
 ) -> TrainedState:
-    """Tune, fit the fold ensemble and score out of fold (see the module docstring)."""
+    """Tune, fit the fold ensemble and score out of fold (see the module docstring).
+
+    With ``folder`` finished steps are kept there and not repeated by a later run on the same input.
+    """
     spark = accounts.sparkSession
     grid = list(grid) if grid is not None else settings_grid()
     imputation = fit_imputation(subscription_rows(subscriptions))
     feats = account_features(accounts, subscriptions, model=imputation)
     rows = labelled(feats, labels)
-    stats = ScalerStats.from_frame(fit_scaler(rows, FEATURES))
+    names = numeric_feature_columns(rows)
+    stats = ScalerStats.from_frame(fit_scaler(rows, names))
     # the labelled matrix is written once; folding samples and ranks it without replaying features
     matrix = scaled_matrix(rows, stats).checkpoint(eager=True)
     folded = stratified_folds(ordered_folds(matrix, k=tuning_folds, name="tune_fold"), k=members, seed=seed)
-    table = fit_table(folded, FEATURES, ["tune_fold", "fold"])
-    tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
-    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members)
+    table = fit_table(folded, names, ["tune_fold", "fold"])
+    if folder and is_finished(spark, f"{folder}/tuned"):
+        tuning = [r.asDict() for r in spark.read.parquet(f"{folder}/tuning").collect()]
+        chosen = grid[[r["chosen"] for r in tuning].index(True)]
+    else:
+        tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
+        if folder:
+            tuning_frame(spark, tuning).coalesce(1).write.mode("overwrite").parquet(f"{folder}/tuning")
+            mark_finished(spark, f"{folder}/tuned")
+    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members, folder=folder)
     oof = out_of_fold(fitted, table)
     summary = evaluation_summary(oof)
-    return TrainedState(chosen, tuning, fitted, stats, imputation, oof, summary)
+    return TrainedState(chosen, tuning, fitted, stats, imputation.for_any_rows(), oof, summary)
 
 
-_STATES: dict[tuple[str, tuple], TrainedState] = {}
+# One training run at a time: a second caller waits and then loads what the first one saved.
 _LOCK = threading.Lock()
 
 
 def default_state_path(spark: SparkSession, location: str, grid=None) -> str:
     """Where the training state for the tables at ``location`` and this grid is saved."""
     grid = tuple(grid) if grid is not None else tuple(settings_grid())
-    digest = abs(hash(grid)) % (10 ** 10)
-    return state_folder(spark, location, f"ensemble-{STATE_VERSION}-{digest}")
+    digest = hashlib.sha1(repr(grid).encode()).hexdigest()[:10]
+    files = fingerprint(spark, [table_path(location, t) for t in ("accounts", "subscriptions", "subscription_labels")])
+    return state_folder(spark, location, f"ensemble-{STATE_VERSION}-{digest}-{files}")
 
 
 def trained_state(spark: SparkSession, location: str, grid=None, state_path: str | None = None) -> TrainedState:
     """The training state for the tables at ``location``: loaded if saved, else trained and saved."""
     grid = tuple(grid) if grid is not None else tuple(settings_grid())
-    key = (location.rstrip("/"), grid)
+    path = state_path or default_state_path(spark, location, grid)
     with _LOCK:
-        if key in _STATES:
-            return _STATES[key]
-        path = state_path or default_state_path(spark, location, grid)
-        if path_exists(spark, f"{path}/_COMPLETE"):
-            state = TrainedState.load(spark, path)
-        else:
-            state = train_ensemble(
-                read_table(spark, location, "accounts"), read_table(spark, location, "subscriptions"),
-                read_table(spark, location, "subscription_labels"), grid,
-            )
-            state.save(spark, path)
-            spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/_COMPLETE")
-            state = TrainedState.load(spark, path)
-        _STATES[key] = state
-        return state
+        if not is_finished(spark, path):
+            train_ensemble(*_tables(spark, location), grid, folder=f"{path}/progress").save(spark, path)
+            mark_finished(spark, path)
+        return TrainedState.load(spark, path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -201,7 +208,8 @@ def run_select_numeric_features(spark, location):
 
 
 def run_scaler_fit(spark, location):
-    return fit_scaler(_labelled_rows(spark, location), FEATURES)
+    rows = _labelled_rows(spark, location)
+    return fit_scaler(rows, numeric_feature_columns(rows))
 
 
 def training_features(spark, location):
@@ -210,7 +218,7 @@ def training_features(spark, location):
     imputation = fit_imputation(subscription_rows(s))
     feats = account_features(a, s, model=imputation)
     rows = labelled(feats, l)
-    stats = ScalerStats.from_frame(fit_scaler(rows, FEATURES))
+    stats = ScalerStats.from_frame(fit_scaler(rows, numeric_feature_columns(rows)))
     return feats, rows, stats
 
 
@@ -227,7 +235,7 @@ def run_training_matrix(spark, location):
 def run_split_features_label(spark, location):
     _, rows, stats = training_features(spark, location)
     m = scaled_matrix(rows, stats)
-    return m.select("account_id", "label", F.array(*[F.col(c) for c in FEATURES]).alias("features"))
+    return m.select("account_id", "label", F.array(*[F.col(c) for c in stats.features]).alias("features"))
 
 
 def run_stratified_folds(spark, location):
@@ -249,7 +257,7 @@ def run_grid_search(spark, location):
     """Mean validation AUC of every setting; no final model is fitted for it."""
     _, rows, stats = training_features(spark, location)
     folded = ordered_folds(materialize(scaled_matrix(rows, stats)), k=3, name="tune_fold")
-    tuning, _ = grid_search(fit_table(folded, FEATURES, ["tune_fold"]), settings_grid(), fold="tune_fold", k=3, seed=SEED)
+    tuning, _ = grid_search(fit_table(folded, stats.features, ["tune_fold"]), settings_grid(), fold="tune_fold", k=3, seed=SEED)
     return tuning_frame(spark, tuning)
 
 
@@ -265,7 +273,7 @@ def run_boosted_trees(spark, location):
     """One model with the chosen settings on every labelled row, scoring the same rows."""
     state = trained_state(spark, location)
     _, rows, stats = training_features(spark, location)
-    table = fit_table(scaled_matrix(rows, stats), FEATURES, [])
+    table = fit_table(scaled_matrix(rows, stats), stats.features, [])
     model = state.settings.classifier(SEED).fit(table)
     scored = with_probability(model, table)
     return scored.select("account_id", "label", "probability", hard_prediction("probability").alias("prediction"))
@@ -301,7 +309,6 @@ def run_model_save_load(spark, location):
     state = trained_state(spark, location)
     _, rows, _ = training_features(spark, location)
     before = state.score(rows, ["account_id"]).withColumnRenamed("probability", "score_before")
-    from encore.sources.storage import run_folder
     path = run_folder(spark, "saved-ensemble")
     state.save(spark, path)
     other = spark.newSession()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.ranking import rank_within
-from encore.sources.tables import normalize_nulls
+from encore.sources.tables import SchemaMismatch, normalize_nulls
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -25,13 +25,27 @@ def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8", header: bool = True,
     multi_line: bool = False, null_tokens: bool = True,
 ) -> DataFrame:
-    """Read a CSV export with a declared schema; the null tokens of text columns become NULL."""
+    """Read a CSV export with a declared schema; the null tokens of text columns become NULL.
+
+    With a header, columns are matched by name and returned in the declared order, whatever their
+    order in the export. A missing column is an error, and so is a file whose header differs from
+    that of the others; columns that are not declared are left out.
+    """
+    wanted = schema.names
+    if header:
+        found = spark.read.option("header", True).option("escape", '"').option("encoding", encoding).option(
+            "multiLine", multi_line).option("ignoreLeadingWhiteSpace", False).csv(path).columns
+        missing = [c for c in wanted if c not in found]
+        if missing:
+            raise SchemaMismatch(f"{path} lacks the columns {missing}; it has {found}")
+        schema = T.StructType([schema[c] if c in wanted else T.StructField(c, T.StringType()) for c in found])
     df = (
         spark.read.option("header", header).option("escape", '"').option("encoding", encoding)
+        .option("enforceSchema", not header)
         .option("multiLine", multi_line).option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
-        .schema(schema).csv(path)
+        .schema(schema).csv(path).select(*[F.col(f"`{c}`") for c in wanted])
     )
     return normalize_nulls(df) if null_tokens else df
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,26 @@ def state_folder(spark: SparkSession, location: str, what: str) -> str:
     return f"{shared_root(spark)}/encore-state/{digest}/{what}"
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes whenever a file under the paths is added, removed or rewritten.
+
+    Only names, sizes and modification times are read, never file contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("h").alias("files"), F.bit_xor("h").alias("all")).first()
+    return f"{seen['files']}-{(seen['all'] or 0) & (1 << 64) - 1:016x}"
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Record that everything under ``path`` has been written."""
+    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/_COMPLETE")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_COMPLETE/_SUCCESS")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

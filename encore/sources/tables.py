@@ -6,7 +6,6 @@ filters into the scan. Types are declared, never inferred from data.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.scalar import null_token
+from encore.sources.storage import path_exists
 
 _S = T.StringType()
 
@@ -58,18 +58,13 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def check_schema(name: str, actual: T.StructType, expected: T.StructType) -> None:
-    """Raise SchemaMismatch naming the table and column when names or types differ."""
-    got = [(f.name, f.dataType) for f in actual.fields]
+    """Raise SchemaMismatch naming the table and column when names or types differ.
+
+    Accounts may have further numeric columns, which become features.
+    """
+    added = {f.name for f in actual.fields if name == "accounts" and isinstance(f.dataType, T.NumericType)}
+    got = [(f.name, f.dataType) for f in actual.fields if f.name not in added - set(expected.names)]
     want = [(f.name, f.dataType) for f in expected.fields]
     if [n for n, _ in got] != [n for n, _ in want]:
         raise SchemaMismatch(
@@ -80,26 +75,37 @@ def check_schema(name: str, actual: T.StructType, expected: T.StructType) -> Non
             raise SchemaMismatch(f"table {name}: column {n} has type {g.simpleString()}, declared {w.simpleString()}")
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one named table from ``location`` and check it against its declared schema."""
+def read_table(
+    spark: SparkSession, location: str, name: str, fmt: str = "parquet", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read one named table from ``location`` and check it against its declared schema.
+
+    With ``fmt="csv"`` columns are matched by header name; the scoring requests are a file of ids
+    without a header, numbered by line.
+    """
     path = table_path(location, name, fmt)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise SchemaMismatch(f"table {name} not found at {path}")
+    if fmt == "csv":
+        from encore.sources.csv import read_csv, read_lines  # that module builds on this one
+        if name == "scoring_requests":
+            return read_lines(spark, path).withColumnRenamed("line_no", "request_no")
+        return read_csv(spark, path, SCHEMAS[name], encoding)
     df = spark.read.format(fmt).load(path)
     check_schema(name, df.schema, SCHEMAS[name])
     return df
 
 
 def load_tables(
-    spark: SparkSession, location: str, names: Iterable[str] | None = None, fmt: str = "parquet"
+    spark: SparkSession, location: str, names: Iterable[str] | None = None, fmt: str = "parquet", encoding: str = "UTF-8"
 ) -> dict[str, DataFrame]:
     """All required tables plus the optional ones that exist, keyed by name."""
     wanted = list(names) if names is not None else list(REQUIRED_TABLES + OPTIONAL_TABLES)
     out: dict[str, DataFrame] = {}
     for name in wanted:
-        if name in OPTIONAL_TABLES and not _exists(spark, table_path(location, name, fmt)):
+        if name in OPTIONAL_TABLES and not path_exists(spark, table_path(location, name, fmt)):
             continue
-        out[name] = read_table(spark, location, name, fmt)
+        out[name] = read_table(spark, location, name, fmt, encoding)
     return out
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from encore.sources import csv as C
-from encore.sources.tables import SCHEMAS
+from encore.plans.features import account_features
+from encore.sources.tables import SCHEMAS, SchemaMismatch, load_tables, read_table
+from tests.conftest import assert_same_rows, data_dir
 
 
 def fresh(name):
@@ -46,3 +50,29 @@ def test_sink_replaces_earlier_output(spark):
     header = [n for n in os.listdir(path) if n.endswith(".csv")]
     with open(os.path.join(path, header[0])) as f:
         assert f.readline().strip() == "ID,Predicted"
+
+
+def test_columns_are_found_by_header_name(spark):
+    location = fresh("export")
+    tables = load_tables(spark, data_dir("odd"))
+    for name in ("accounts", "subscriptions", "subscription_labels"):
+        C.write_csv(tables[name].select(*reversed(tables[name].columns)), f"{location}/{name}.csv", encoding="ISO-8859-1")
+    tables["scoring_requests"].select("account_id").coalesce(1).write.text(f"{location}/scoring_requests.csv")
+    back = load_tables(spark, location, fmt="csv", encoding="ISO-8859-1")
+    assert back["accounts"].columns == SCHEMAS["accounts"].names
+    accounts, clean = (t["accounts"].where("account_id is not null").dropDuplicates(["account_id"]) for t in (back, tables))
+    once = clean.select("account_id")
+    want = account_features(clean, tables["subscriptions"]).join(once, "account_id", "left_semi")
+    got = account_features(accounts, back["subscriptions"])
+    cols = ["account_id", "no_seats", "price_level", "subscription_count", "package_encoded", "section_encoded"]
+    assert_same_rows(got.select(*cols), want.select(*cols).collect())
+    assert back["scoring_requests"].count() == tables["scoring_requests"].count()
+
+
+def test_missing_column_and_missing_table(spark):
+    location = fresh("export")
+    C.write_csv(spark.createDataFrame([("a",)], "account_id string"), f"{location}/subscription_labels.csv")
+    with pytest.raises(SchemaMismatch, match="label"):
+        read_table(spark, location, "subscription_labels", "csv")
+    with pytest.raises(SchemaMismatch, match="not found"):
+        read_table(spark, location, "accounts", "csv")
