@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.metrics import hard_prediction, roc_auc
 from encore.operators.tuning import compare_settings
-from encore.sources.storage import is_finished, mark_finished
+from encore.sources.storage import finished_copy, save_copy
 
 MODEL_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
@@ -141,12 +141,12 @@ def fit_members(
 
     def member(i: int) -> GBTClassificationModel:
         path = f"{folder}/member_{i}"
-        if folder and is_finished(spark, f"{path}-done"):
-            return GBTClassificationModel.load(path)
+        done = finished_copy(spark, path) if folder else None
+        if done:
+            return GBTClassificationModel.load(f"{done}/model")
         model = settings.classifier(seed).fit(train.filter(F.col(fold) != i))
         if folder:
-            model.write().overwrite().save(path)
-            mark_finished(spark, f"{path}-done")
+            save_copy(spark, path, lambda copy: model.write().save(f"{copy}/model"))
         return model
 
     with _pool(parallelism) as pool:

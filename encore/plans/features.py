@@ -30,6 +30,7 @@ from encore.functions.scalar import (
     years_before,
 )
 from encore.operators.impute import ImputationModel, fit_imputation
+from encore.sources.storage import run_folder
 from encore.sources.tables import SCHEMAS, normalize_nulls, read_table
 
 DONATION_AMOUNTS = ("amount_donated_2013", "amount_donated_lifetime", "no_donations_lifetime")
@@ -194,6 +195,20 @@ def account_features(
     return joined.na.fill(0, list(HISTORY_FEATURES)).select("account_id", *FEATURES, *added_numbers(accounts))
 
 
+def write_account_features(
+    accounts: DataFrame, subscriptions: DataFrame, output: str, reference_year: int = REFERENCE_YEAR,
+) -> tuple[DataFrame, ImputationModel]:
+    """Write ``features`` and the code ``vocabulary`` under ``output``.
+
+    Returns the feature table as written, so that later steps do not build it again, and the fitted
+    imputation.
+    """
+    model = fit_imputation(subscription_rows(subscriptions))
+    model.vocabulary.write.mode("overwrite").parquet(f"{output}/vocabulary")
+    account_features(accounts, subscriptions, reference_year, model).write.mode("overwrite").parquet(f"{output}/features")
+    return accounts.sparkSession.read.parquet(f"{output}/features"), model
+
+
 def attach_history(accounts: DataFrame, subscriptions: DataFrame, reference_year: int = REFERENCE_YEAR) -> DataFrame:
     """Clean accounts left-joined to their history features, unfilled (NULL without history)."""
     history = subscription_features(clean_subscriptions(subscriptions, None, reference_year))
@@ -338,5 +353,7 @@ def run_join_entity_features(spark, location):
     return attach_history(_acc(spark, location), _subs(spark, location))
 
 
-def run_account_features(spark, location):
-    return account_features(_acc(spark, location), _subs(spark, location))
+def run_account_features(spark, location, output: str | None = None):
+    """The feature table, written with its code vocabularies to ``output`` or a new shared folder."""
+    folder = output or run_folder(spark, "account-features")
+    return write_account_features(_acc(spark, location), _subs(spark, location), folder)[0]

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scalar import clip
-from encore.operators.impute import fit_imputation
 from encore.operators.scaling import ScalerStats, feature_drift, fit_scaler
-from encore.plans.features import FEATURES, account_features, subscription_rows
-from encore.plans.training import labelled, numeric_feature_columns, trained_state, training_features
+from encore.plans.features import FEATURES, account_features
+from encore.plans.training import labelled, numeric_feature_columns, trained_state, training_features, written_features
 from encore.sources.csv import write_submission
+from encore.sources.storage import materialize, run_folder
 from encore.sources.tables import read_table
 
 HEADER_WORD = "ID"
@@ -147,15 +147,15 @@ def scored_requests(spark, location, output: str | None = None) -> DataFrame:
     """Score every request with the saved ensemble; write ID,Predicted CSV to ``output`` if given."""
     state = trained_state(spark, location)
     out = score_requests(_requests(spark, location), _features(spark, location, state.imputation), state)
-    if output is not None:
-        write_submission(out, output)
+    if output is None:
+        return out
+    out = materialize(out)  # for the file and for the caller
+    write_submission(out, output)
     return out
 
 
 def run_feature_drift_summary(spark, location):
-    subs = read_table(spark, location, "subscriptions")
-    model = fit_imputation(subscription_rows(subs))
-    features = account_features(read_table(spark, location, "accounts"), subs, model=model)
+    features, _ = written_features(spark, location)
     return request_drift(_requests(spark, location), features, read_table(spark, location, "subscription_labels"))
 
 
@@ -164,6 +164,4 @@ def run_score_distribution(spark, location):
 
 
 def run_score_requests(spark, location):
-    from encore.sources.storage import run_folder
-    out = scored_requests(spark, location, run_folder(spark, "submission"))
-    return out
+    return scored_requests(spark, location, run_folder(spark, "submission"))

@@ -2,7 +2,7 @@
 
 ``train_ensemble`` is the whole training job. Its steps:
 
-1. account features (``features.account_features``), inner-joined to the labels;
+1. the written account features (``features.write_account_features``), inner-joined to the labels;
 2. population scaler fitted on the labelled rows (one aggregate), applied as literals;
 3. the scaled matrix, with a feature vector, written once as a reliable checkpoint in the shared
    folder: every later fit reads that table, never the feature plan;
@@ -45,16 +45,18 @@ from encore.operators.boosting import (
     with_probability,
 )
 from encore.operators.folds import fold_roles, ordered_folds, stratified_folds
-from encore.operators.impute import ImputationModel, fit_imputation
-from encore.operators.metrics import evaluation_summary, hard_prediction
+from encore.operators.impute import ImputationModel
+from encore.operators.metrics import evaluation_summary, hard_prediction, roc_auc
 from encore.operators.scaling import ScalerStats, fit_scaler
-from encore.plans.features import account_features, subscription_rows
-from encore.sources.storage import fingerprint, is_finished, mark_finished, materialize, run_folder, state_folder
+from encore.plans.features import account_features, with_unique_key, write_account_features
+from encore.sources.storage import (
+    checkpointed, fingerprint, finished_copy, materialize, run_folder, save_copy, state_folder,
+)
 from encore.sources.tables import read_table, table_path
 
 ROWS_PER_FIT_PARTITION = 100_000
 # Bumped whenever the saved training state changes layout or meaning.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def fit_table(matrix: DataFrame, features, fold_cols: list[str]) -> DataFrame:
     base = matrix.select("account_id", "label", *fold_cols, feature_vector(features).alias("features"))
     rows = base.count()
     parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-    return base.repartition(parts, "account_id").sortWithinPartitions("account_id").checkpoint(eager=True)
+    return checkpointed(base.repartition(parts, "account_id").sortWithinPartitions("account_id"))
 
 
 @dataclass
@@ -128,33 +130,34 @@ class TrainedState:
 
 
 def train_ensemble(
-    accounts: DataFrame, subscriptions: DataFrame, labels: DataFrame, grid=None, seed: int = SEED,
+    features: DataFrame, imputation: ImputationModel, labels: DataFrame, grid=None, seed: int = SEED,
     tuning_folds: int = 3, members: int = 5, parallelism: int | None = None, folder: str | None = None,
+    resume_members: bool = True,
 ) -> TrainedState:
     """Tune, fit the fold ensemble and score out of fold (see the module docstring).
 
-    With ``folder`` finished steps are kept there and not repeated by a later run on the same input.
+    ``features`` should be a written table. With ``folder`` finished steps are kept there and not
+    repeated by a later run on the same input; without ``resume_members`` the tuning table alone is.
     """
-    spark = accounts.sparkSession
+    spark = features.sparkSession
     grid = list(grid) if grid is not None else settings_grid()
-    imputation = fit_imputation(subscription_rows(subscriptions))
-    feats = account_features(accounts, subscriptions, model=imputation)
-    rows = labelled(feats, labels)
+    rows = labelled(features, labels)
     names = numeric_feature_columns(rows)
     stats = ScalerStats.from_frame(fit_scaler(rows, names))
     # the labelled matrix is written once; folding samples and ranks it without replaying features
-    matrix = scaled_matrix(rows, stats).checkpoint(eager=True)
+    matrix = materialize(scaled_matrix(rows, stats))
     folded = stratified_folds(ordered_folds(matrix, k=tuning_folds, name="tune_fold"), k=members, seed=seed)
     table = fit_table(folded, names, ["tune_fold", "fold"])
-    if folder and is_finished(spark, f"{folder}/tuned"):
-        tuning = [r.asDict() for r in spark.read.parquet(f"{folder}/tuning").collect()]
+    tuned = finished_copy(spark, f"{folder}/tuning") if folder else None
+    if tuned:
+        tuning = [r.asDict() for r in spark.read.parquet(f"{tuned}/table").collect()]
         chosen = grid[[r["chosen"] for r in tuning].index(True)]
     else:
         tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
         if folder:
-            tuning_frame(spark, tuning).coalesce(1).write.mode("overwrite").parquet(f"{folder}/tuning")
-            mark_finished(spark, f"{folder}/tuned")
-    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members, folder=folder)
+            save_copy(spark, f"{folder}/tuning", lambda copy: tuning_frame(spark, tuning).coalesce(1).write.parquet(f"{copy}/table"))
+    fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members,
+                         folder=folder if resume_members else None)
     oof = out_of_fold(fitted, table)
     summary = evaluation_summary(oof)
     return TrainedState(chosen, tuning, fitted, stats, imputation.for_any_rows(), oof, summary)
@@ -172,15 +175,21 @@ def default_state_path(spark: SparkSession, location: str, grid=None) -> str:
     return state_folder(spark, location, f"ensemble-{STATE_VERSION}-{digest}-{files}")
 
 
-def trained_state(spark: SparkSession, location: str, grid=None, state_path: str | None = None) -> TrainedState:
-    """The training state for the tables at ``location``: loaded if saved, else trained and saved."""
-    grid = tuple(grid) if grid is not None else tuple(settings_grid())
-    path = state_path or default_state_path(spark, location, grid)
+def trained_state(spark: SparkSession, location: str, grid=None,
+                  features: tuple[DataFrame, ImputationModel] | None = None) -> TrainedState:
+    """The training state for the tables at ``location``, loaded from where it is saved.
+
+    If there is none yet, it is trained first, on ``features`` (the feature table of the same tables
+    and its imputation) if given.
+    """
+    path = default_state_path(spark, location, grid)
     with _LOCK:
-        if not is_finished(spark, path):
-            train_ensemble(*_tables(spark, location), grid, folder=f"{path}/progress").save(spark, path)
-            mark_finished(spark, path)
-        return TrainedState.load(spark, path)
+        saved = finished_copy(spark, path)
+        if saved is None:
+            labels = read_table(spark, location, "subscription_labels")
+            state = train_ensemble(*(features or written_features(spark, location)), labels, grid, folder=f"{path}/progress")
+            saved = save_copy(spark, path, lambda copy: state.save(spark, copy))
+        return TrainedState.load(spark, saved)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -192,6 +201,12 @@ def _tables(spark, location):
             read_table(spark, location, "subscription_labels"))
 
 
+def written_features(spark, location) -> tuple[DataFrame, ImputationModel]:
+    """The feature table of the tables at ``location``, written in the shared folder, and its imputation."""
+    a, s, _ = _tables(spark, location)
+    return write_account_features(a, s, run_folder(spark, "account-features"))
+
+
 def run_join_labels(spark, location):
     a, s, l = _tables(spark, location)
     return labelled(account_features(a, s), l).select("account_id", "label", "subscription_count", "has_donated")
@@ -207,17 +222,18 @@ def run_select_numeric_features(spark, location):
     return spark.createDataFrame(list(enumerate(cols, 1)), "position int, column_name string")
 
 
-def run_scaler_fit(spark, location):
+def run_scaler_fit(spark, location, output: str | None = None):
+    """The scaler statistics in feature order, written to ``output`` or a new shared folder."""
     rows = _labelled_rows(spark, location)
-    return fit_scaler(rows, numeric_feature_columns(rows))
+    path = output or run_folder(spark, "scaler")
+    fit_scaler(rows, numeric_feature_columns(rows)).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def training_features(spark, location):
     """Features of every account, those of the labelled ones, and the scaler statistics of the latter."""
-    a, s, l = _tables(spark, location)
-    imputation = fit_imputation(subscription_rows(s))
-    feats = account_features(a, s, model=imputation)
-    rows = labelled(feats, l)
+    feats, _ = written_features(spark, location)
+    rows = labelled(feats, read_table(spark, location, "subscription_labels"))
     stats = ScalerStats.from_frame(fit_scaler(rows, numeric_feature_columns(rows)))
     return feats, rows, stats
 
@@ -238,15 +254,21 @@ def run_split_features_label(spark, location):
     return m.select("account_id", "label", F.array(*[F.col(c) for c in stats.features]).alias("features"))
 
 
+def _labelled_accounts(spark, location):
+    """account_id and label of the training matrix, whose features folding does not need.
+
+    Folding reads its input twice (bucket totals, then ranks), so the rows are written once.
+    """
+    a, _, l = _tables(spark, location)
+    return materialize(labelled(with_unique_key(a.select("account_id")), l))
+
+
 def run_stratified_folds(spark, location):
-    _, rows, stats = training_features(spark, location)
-    # the folding reads its input twice (bucket totals, then ranks), so the input is written once
-    return stratified_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=5, seed=SEED)
+    return stratified_folds(_labelled_accounts(spark, location), k=5, seed=SEED)
 
 
 def run_ordered_folds(spark, location):
-    _, rows, stats = training_features(spark, location)
-    return ordered_folds(materialize(scaled_matrix(rows, stats).select("account_id", "label")), k=3)
+    return ordered_folds(_labelled_accounts(spark, location), k=3)
 
 
 def run_fold_split(spark, location):
@@ -282,7 +304,6 @@ def run_boosted_trees(spark, location):
 def run_fold_ensemble(spark, location):
     state = trained_state(spark, location)
     oof = state.out_of_fold
-    from encore.operators.metrics import roc_auc
     total = oof.count()
     rows = []
     for i in range(len(state.members)):
@@ -305,9 +326,12 @@ def run_predict_probability(spark, location):
 
 
 def run_model_save_load(spark, location):
-    """Score the training matrix with the ensemble in memory and as reloaded in a new session."""
-    state = trained_state(spark, location)
-    _, rows, _ = training_features(spark, location)
+    """Score the training matrix with a newly fitted ensemble and with its saved copy in a new session."""
+    features, imputation = written_features(spark, location)
+    labels = read_table(spark, location, "subscription_labels")
+    state = train_ensemble(features, imputation, labels, folder=f"{default_state_path(spark, location)}/progress",
+                           resume_members=False)
+    rows = labelled(features, labels)
     before = state.score(rows, ["account_id"]).withColumnRenamed("probability", "score_before")
     path = run_folder(spark, "saved-ensemble")
     state.save(spark, path)

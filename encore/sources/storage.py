@@ -1,25 +1,35 @@
 """Shared storage locations for intermediate tables, saved state and checkpoints.
 
 Everything a job writes for itself (checkpoints, written intermediate tables, model state) lives
-under the folder the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
-Nothing is written to a machine-local temporary folder.
+under the folder the cluster names in ``spark.checkpoint.dir``, which every executor can reach. Only
+a local session that names no folder gets a temporary one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error if the session names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; an error if a cluster's session names none.
+
+    The setting comes first: Spark checkpoints into a folder of its own below it, which no later
+    session would find again.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="encore-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -45,29 +55,46 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return f"{seen['files']}-{(seen['all'] or 0) & (1 << 64) - 1:016x}"
 
 
-def mark_finished(spark: SparkSession, path: str) -> None:
-    """Record that everything under ``path`` has been written."""
-    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/_COMPLETE")
+def save_copy(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder below ``path``, mark it as finished and return it.
+
+    Nothing is overwritten, so jobs that save the same state at once do not disturb each other.
+    """
+    folder = f"{path}/copy-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.text(f"{folder}/_COMPLETE")
+    return folder
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_COMPLETE/_SUCCESS")
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """A folder that ``save_copy`` finished below ``path``, if there is one."""
+    pattern = _hadoop_path(spark, f"{path}/copy-*/_COMPLETE/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    copies = sorted(status.getPath().getParent().getParent().toString() for status in found or [])
+    return copies[0] if copies else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    where = _hadoop_path(spark, path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once as a reliable checkpoint in the shared folder, when the session names one.
+    """``df`` written once in the shared folder and read back.
 
     Use it before a plan reads the same input several times (a sampling pass, then the final
-    pass): later passes read the written table instead of replaying its lineage. Without a shared
-    folder the rows are kept in the executors' memory and disk, and recomputed where one is lost.
+    pass): later passes read the written table instead of replaying its lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = run_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint in the shared folder, which keeps partitions and row order."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.plans.features import account_features, run_subscription_features
 from encore.plans.incremental import FeatureTable
 from encore.sources.tables import read_table
+from encore.streaming import features as stream
 from encore.streaming.features import refresh_features
 from tests.conftest import assert_same_rows, data_dir
 
@@ -48,3 +50,22 @@ def test_stream_restart_equals_batch(spark):
         add(i)
     final = refresh_features(spark, f"{root}/source/*", f"{root}/out", f"{root}/ckpt")
     assert_same_rows(final, run_subscription_features(spark, loc).collect())
+
+
+def test_batch_stopped_after_its_write_counts_once(spark, monkeypatch):
+    subs = read_table(spark, data_dir("sf0.001"), "subscriptions")
+    root, write, calls = fresh("stopped"), stream.write_partials, []
+    subs.repartition(3, "account_id", "recorded_at").write.parquet(f"{root}/source")
+
+    def stop_second(*args):
+        write(*args)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream, "write_partials", stop_second)
+    with pytest.raises(Exception, match="stopped"):
+        refresh_features(spark, f"{root}/source", f"{root}/out", f"{root}/ckpt")
+    final = refresh_features(spark, f"{root}/source", f"{root}/out", f"{root}/ckpt")
+    assert len(calls) == 4
+    assert_same_rows(final, run_subscription_features(spark, data_dir("sf0.001")).collect())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from encore.plans.features import run_account_features, run_subscription_counts
+from encore.plans.features import account_features, run_subscription_counts
+from encore.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -11,7 +12,8 @@ def plan(df) -> str:
 
 
 def test_feature_plan_stays_in_the_jvm(spark):
-    text = plan(run_account_features(spark, data_dir("sf0.001")))
+    location = data_dir("sf0.001")
+    text = plan(account_features(read_table(spark, location, "accounts"), read_table(spark, location, "subscriptions")))
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 

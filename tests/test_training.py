@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.boosting import TreeSettings, first_trees, fit_members, settings_grid, with_probability
 from encore.plans.features import FEATURES
-from encore.plans.features import account_features
+from encore.plans.features import account_features, write_account_features
 from encore.plans.training import TrainedState, fit_table, labelled, numeric_feature_columns, train_ensemble
 from encore.sources.storage import fingerprint, run_folder
 from encore.sources.tables import read_table
@@ -20,8 +20,9 @@ GRID = settings_grid(n_trees=(3, 6), max_depth=(2,), learning_rate=(0.1,), row_s
 @pytest.fixture(scope="module")
 def state(spark):
     loc = data_dir("sf0.001")
-    return train_ensemble(read_table(spark, loc, "accounts"), read_table(spark, loc, "subscriptions"),
-                          read_table(spark, loc, "subscription_labels"), GRID, parallelism=4)
+    built = write_account_features(read_table(spark, loc, "accounts"), read_table(spark, loc, "subscriptions"),
+                                   run_folder(spark, "features"))
+    return train_ensemble(*built, read_table(spark, loc, "subscription_labels"), GRID, parallelism=4)
 
 
 def test_tuning_table(state):
