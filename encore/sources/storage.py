@@ -23,14 +23,12 @@ def shared_root(spark: SparkSession) -> str:
     session would find again.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        root = tempfile.mkdtemp(prefix="encore-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="encore-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

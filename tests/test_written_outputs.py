@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from encore.operators.validation import run_input_validation_report
 from encore.plans.features import run_account_features, run_label_encode_categories
 from encore.plans.training import run_ordered_folds, run_scaler_fit, run_training_matrix
@@ -41,3 +45,18 @@ def test_saved_state_outlives_the_session(spark):
     """Spark's own checkpoint folder is new in each session, so nothing to be found again goes there."""
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert spark.sparkContext.getCheckpointDir().rstrip("/") != shared_root(spark)
+
+
+def session(master):
+    """A stand-in for a session that names no checkpoint folder."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda path: setattr(context, "folder", f"{path}/own")
+    return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))
+
+
+def test_only_a_local_session_may_leave_the_folder_out():
+    local = session("local[2]")
+    assert shared_root(local) == shared_root(local)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session("spark://host:7077"))
