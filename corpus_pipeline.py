@@ -17,6 +17,9 @@ from encore.llm.quality_rules import apply_rules
 from encore.llm.repeated_passages import remove_repeats
 from encore.llm.tables import read, saved
 
+#: Documents with this many percent of common shingles or more count as copies.
+COPY_PERCENT = 80
+
 
 def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is marked as kept."""
@@ -30,7 +33,7 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _kept(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates(docs, percent=COPY_PERCENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

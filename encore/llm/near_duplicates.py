@@ -11,6 +11,8 @@ full shingle sets. Only the links of a spanning forest leave a task, never all p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,24 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 #: Values a sketch retains.
 SKETCH = 32
-#: Sketches of linked documents share at least this part of their values; at the threshold, one
-#: pair in about ten million shares less.
-SHARED_PART = 0.5625
-#: A pair goes to the full sets from this estimated similarity on: five deviations below 0.85.
-MAYBE = 0.5
+#: At the threshold, about this part of all pairs share too few sketch values to be compared.
+MISSED = 1e-6
+
+
+@cache
+def shared_part(percent: int) -> float:
+    """The part of their values that the sketches of linked documents share at least.
+
+    Each of the smallest values of a union is in both sets with the probability of their
+    similarity. The bound holds for a set inside another too, where fewest values are shared.
+    """
+    p, least, missed = percent / 100, 0, 0.0
+    while least < SKETCH:
+        missed += comb(SKETCH, least) * p**least * (1 - p) ** (SKETCH - least)
+        if missed > MISSED:
+            break
+        least += 1
+    return max(1, least) / SKETCH
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +106,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def neighbourhoods(sketched: DataFrame) -> DataFrame:
+def neighbourhoods(sketched: DataFrame, percent: int) -> DataFrame:
     """`doc_id` and `hub`, for documents that share a listed value with another document.
 
     A list is named by its smallest document, so the many lists of one group of copies mostly
@@ -101,7 +116,7 @@ def neighbourhoods(sketched: DataFrame) -> DataFrame:
     spread = values.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = values.join(spread, "value").groupBy("doc_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("shared"))
-    prefix = F.col("size") - F.ceil(F.col("size") * SHARED_PART) + 1 - (F.col("size") - F.size("shared"))
+    prefix = F.col("size") - F.ceil(F.col("size") * shared_part(percent)) + 1 - (F.col("size") - F.size("shared"))
     listed = saved(
         shared.select("doc_id", F.explode(F.slice("shared", F.lit(1), F.greatest(prefix, F.lit(0)).cast("int"))).alias("entry"))
         .select("doc_id", "entry.value"), "listed-values")
@@ -133,7 +148,7 @@ def _forest(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: in
     left, right = left[alike], right[alike]
     found = _estimates(sketch, sizes, left, right)
     order = np.argsort(-found, kind="stable")
-    order = order[found[order] >= MAYBE]
+    order = order[found[order] >= shared_part(percent)]
     root = list(range(n))
 
     def top(i: int) -> int:
@@ -169,7 +184,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     alike = saved(alike, "first-copies")
     firsts = every.where("digest is not null").join(
         alike.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    members = saved(neighbourhoods(firsts), "neighbourhoods")
+    members = saved(neighbourhoods(firsts, percent), "neighbourhoods")
     texts = docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     texts = saved(texts, "neighbour-texts")
 

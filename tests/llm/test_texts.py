@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from encore.llm import bpe, language_model, mixture, near_duplicates, quality_classifier, quality_rules, recurrent, repeated_passages
 from encore.llm.statistics import document_statistics
 
@@ -76,6 +77,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_corpus_keeps_one_of_copies_from_80_percent_on(spark):
+    base = [f"w{i}" for i in range(94)]  # 90 shingles; each changed word replaces five
+    change = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
+    docs = spark.createDataFrame([(1, change()), (2, change(30, 60))], "doc_id long, text string")  # 80 of 100 in common
+    apart = spark.createDataFrame([(1, change()), (2, change(20, 40, 60))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
+    assert corpus_pipeline.keep_one_of_each_group(spark, apart, "").count() == 2
+
+
 def test_statistics_equal_plain_counts(docs, texts):
     found = {r.doc_id: r for r in document_statistics(docs).collect()}
     for i, text in texts:
