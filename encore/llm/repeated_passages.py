@@ -2,8 +2,10 @@
 
 A gear hash rolls over the words of a text, and a chunk ends where it is smallest among its
 neighbours. Boundaries therefore follow the content: text inserted before a passage moves its
-chunks but does not change them. Chunks are compared by digest. Where a run of chunks is known from
-documents with a smaller `doc_id`, the run is cut out, so the first document keeps the passage.
+chunks but does not change them. Runs of consecutive chunks that reach the least length of a passage
+are compared by digest. A run that a document with a smaller `doc_id` holds too, word for word, is
+cut out, so the first document keeps the passage. Single chunks are never compared: they are a few
+words long, and a large corpus knows most phrases of that length.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from encore.llm.words import Words, mix, scan
 REACH = 2
 #: Longer chunks, as in a word repeated over and over, are divided every so many words.
 LONGEST = 16
-#: Known chunks are cut out where they cover at least this many words in a row. Passages of 50
-#: words keep more than this after the loss of an unfinished chunk at either end.
+#: A passage has at least this many words in whole chunks. Passages of 50 words keep more than this
+#: after the loss of an unfinished chunk at either end.
 LEAST_WORDS = 20
+#: An odd number; a passage's digest sums its word hashes times the powers of it.
+BASE = 0x9E3779B97F4A7C15
 
 
 def chunk_starts(words: Words) -> np.ndarray:
@@ -45,24 +49,30 @@ def chunk_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(place % LONGEST == 0)
 
 
-def chunk_digests(words: Words, starts: np.ndarray) -> np.ndarray:
-    """Digest of each chunk's words in order."""
+def passages(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and digest of the shortest runs of whole chunks with at least `least` words.
+
+    One run begins at each chunk and one ends at each, as far as its text allows. Together the runs
+    inside a longer passage cover it from its first chunk to its last.
+    """
+    starts, n = chunk_starts(words), len(words.hash)
     if not len(starts):
-        return np.empty(0, dtype=np.int64)
-    sizes = np.diff(np.append(starts, len(words.hash)))
-    place = np.arange(len(words.hash)) - np.repeat(starts, sizes)
-    return mix(np.add.reduceat(mix(words.hash + place.astype(np.uint64)), starts)).view(np.int64)
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    ends = np.append(starts[1:], n)
+    text = np.searchsorted(words.first, starts, side="right") - 1
+    onward = ends[np.minimum(np.searchsorted(ends, starts + least), len(ends) - 1)]
+    back = np.maximum(np.searchsorted(starts, ends - least, side="right") - 1, 0)
+    begins = starts + least <= words.first[text + 1]
+    closes = (ends - least >= words.first[text]) & (onward[back] != ends)
+    first, end = np.concatenate([starts[begins], starts[back][closes]]), np.concatenate([onward[begins], ends[closes]])
+    power, inverse = (np.cumprod(np.full(n, x, dtype=np.uint64), dtype=np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash) * power, dtype=np.uint64)])
+    return first, end, mix((sums[end] - sums[first]) * inverse[first]).view(np.int64)
 
 
-def _known_words(words: Words, starts: np.ndarray, known: np.ndarray, least: int) -> np.ndarray:
-    """Words that lie in long enough runs of known chunks of one text."""
-    sizes = np.diff(np.append(starts, len(words.hash)))
-    change = np.ones(len(starts), dtype=bool)
-    change[1:] = known[1:] != known[:-1]
-    change |= np.isin(starts, words.first)
-    runs = np.flatnonzero(change)
-    long = known[runs] & (np.add.reduceat(sizes, runs) >= least)
-    return np.repeat(np.repeat(long, np.diff(np.append(runs, len(starts)))), sizes)
+def _covered(n: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of `n` words lie in any of the runs."""
+    return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
 
 
 def _without(text: bytes, words: Words, gone: np.ndarray) -> str:
@@ -83,38 +93,37 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     `doc_id` stay as they are. Other columns pass through; an older `removed_words` is replaced.
     """
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, words in scan(batch.column(1), lower=False):
-                starts = chunk_starts(words)
-                owner = np.searchsorted(words.first, starts, side="right") - 1
+                first, _, digests = passages(words, least_words)
+                owner = np.searchsorted(words.first, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk_digests(words, starts)), batch.column(0).slice(at, to - at).take(pa.array(owner))],
+                    [pa.array(digests), batch.column(0).slice(at, to - at).take(pa.array(owner))],
                     names=["digest", "doc_id"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = texts.mapInArrow(chunks, "digest long, doc_id long")
+    found = texts.mapInArrow(runs, "digest long, doc_id long")
     firsts = found.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     known = saved(
         found.join(firsts, "digest").where("doc_id > first_id").groupBy(F.col("doc_id").alias("copy_id"))
-        .agg(F.collect_set("digest").alias("known_chunks")), "known-chunks")
+        .agg(F.collect_set("digest").alias("known_runs")), "known-runs")
     rest = [c for c in docs.columns if c not in ("removed_words", "text")]
     rows = docs.select(*rest, F.col("text").cast("string")).join(
         known.hint("merge"), F.col("doc_id").cast("long") == F.col("copy_id"), "left").drop("copy_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, known = batch.column("text").to_pylist(), batch.column("known_chunks")
+            texts, known = batch.column("text").to_pylist(), batch.column("known_runs")
             removed = [0] * len(texts)
             for i in np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 words = next(scan(pa.array([texts[i]], pa.string()), lower=False))[2]
-                starts = chunk_starts(words)
-                if len(starts):
-                    seen = np.isin(chunk_digests(words, starts), known[i].values.to_numpy())
-                    gone = _known_words(words, starts, seen, least_words)
-                    removed[i] = int(gone.sum())
-                    if removed[i]:
-                        texts[i] = _without(texts[i].encode(), words, gone)
+                first, end, digests = passages(words, least_words)
+                seen = np.isin(digests, known[i].values.to_numpy())
+                gone = _covered(len(words.hash), first[seen], end[seen])
+                removed[i] = int(gone.sum())
+                if removed[i]:
+                    texts[i] = _without(texts[i].encode(), words, gone)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                 names=[*rest, "text", "removed_words"])

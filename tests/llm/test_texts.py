@@ -174,6 +174,15 @@ def test_repeats_stay_in_the_first_document_only(docs, texts):
             assert seen.setdefault(tuple(words[k : k + 50]), i) == i
 
 
+def test_known_phrases_in_a_new_order_stay(spark):
+    text = [f"w{i}" for i in range(60)]
+    earlier = [(i, " ".join([f"a{i}", *text[i : i + 16], f"b{i}"])) for i in range(45)]  # every phrase, no passage
+    rows = earlier + [(100, " ".join(text)), (101, " ".join(["x", *text, "y"]))]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[100].text, found[100].removed_words) == (" ".join(text), 0)
+    assert found[101].removed_words > 40
+
+
 def test_shortages_go_to_siblings_first():
     held = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     assert mixture.leaf_budgets(held, {}, 400, 1) == {("a", "x"): 10, ("a", "y"): 190, ("b", "x"): 200}
