@@ -32,11 +32,11 @@ BLOCKS = CONTAINERS | PROSE | frozenset("html body main article hr fieldset tbod
 MAIN = frozenset(("article", "main"))
 #: What a start tag ends if it is open: elements whose end tag HTML lets authors leave out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Class, id and role words of containers that hold no article text.
+#: Classes, ids and roles of containers that hold no article text: names made of these words alone.
 ASIDE = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+    r"(?:^|[\s\"'])(?:(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
     r"|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|contentinfo|complementary|search|login"
-    r"|comments?|disqus|replies|respond|related|share|sharing|social)(?:$|[\s\"'_-])", re.I)
+    r"|comments?|disqus|replies|respond|related|share|sharing|social)(?:[_-]+(?=[a-z])|(?=$|[\s\"'])))+(?:$|[\s\"'])", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
@@ -53,6 +53,7 @@ def parse(html: str) -> Element:
     """The tree of a page; text comes with its character references decoded."""
     root = Element("html")
     stack, at = [root], 0
+    named: dict[int, Element] = {}
     while at < len(html):
         token = TOKEN.search(html, at)
         if token is None or token.start() > at:
@@ -81,16 +82,18 @@ def parse(html: str) -> Element:
             if stack[depth].tag in CONTAINERS or stack[depth].tag in MAIN:
                 break
         # A page's header is template; an article's own header holds its headline.
-        dropped = tag in NEVER or tag == "header" and not any(e.tag in MAIN for e in stack)
-        if tag in CONTAINERS and not dropped and token[3]:
-            dropped = any(ASIDE.search(m) for m in NAMES.findall(token[3]))
-        element = Element(tag, dropped)
+        element = Element(tag, tag in NEVER or tag == "header" and not any(e.tag in MAIN for e in stack))
+        if tag in CONTAINERS and tag != "header" and not element.dropped and token[3]:
+            if any(ASIDE.search(m) for m in NAMES.findall(token[3])):
+                named[id(element)] = element
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not token[3].endswith("/"):
             stack.append(element)
+    if named:
+        _drop_asides(root, named)
     return root
 
 
@@ -107,6 +110,28 @@ def _flat(root: Element, deleted: frozenset[int] | set[int] = frozenset()) -> It
         yield what, node
 
 
+def _drop_asides(root: Element, named: dict[int, Element]) -> None:
+    """Drop the named containers, but none with all articles of the page or most of its text."""
+    size = articles = hidden = 0
+    open_at, parts = [], []
+    for what, node in _flat(root):
+        if what == "text":
+            size += 0 if hidden else sum(map(len, node.split()))
+            continue
+        if node.dropped:
+            hidden += 1 if what == "open" else -1
+        if what == "open":
+            articles += node.tag in MAIN and not hidden
+        if id(node) in named:
+            if what == "open":
+                open_at.append((size, articles))
+            else:
+                before, outside = open_at.pop()
+                parts.append((node, size - before, articles - outside))
+    for node, length, held in parts:
+        node.dropped = 2 * length <= size and not (held and held == articles)
+
+
 def _subtrees(root: Element) -> list[tuple[Element, int, int]]:
     """Containers with text that a template may hold: element, hash of its text, and its length.
 

@@ -28,6 +28,14 @@ def test_site_template_is_removed(spark):
     assert [found[i].text for i in (20, 21, 22, 23)] == ["", "", "just text", "Headline\n\nin"]
 
 
+def test_names_of_asides_spare_the_article():
+    article = "<article><header class='entry-header'><h1>Headline</h1></header><p>text</p></article>"
+    for wrapper in ("has-sidebar", "content-with-sidebar", "sidebar", "header"):
+        assert page_text.main_text(f"<div class='{wrapper}'>{article}</div><p>more than the article</p>") == "Headline\n\ntext"
+    assert page_text.main_text("<div class='notice'><p>most of the text</p></div><div class='x social-share'>like</div>") == "most of the text"
+    assert page_text.main_text("<article><p>a longer text</p><div class='related'><article>other</article></div></article>") == "a longer text"
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
