@@ -1,7 +1,7 @@
 """Main text of web pages, without the template that a site repeats on its pages.
 
 Every page becomes a tree of elements. The text of each container subtree is hashed, Spark counts
-on how many pages of the host each hash occurs, and subtrees that recur on many of them are
+on how many different pages of the host each hash occurs, and subtrees that recur on many of them are
 deleted, as are elements that never hold an article, such as menus, forms and scripts. What is left
 of the page's articles, or of its body if it marks none, is the main text.
 """
@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import read
+from encore.llm.tables import read, saved
 
-#: A subtree belongs to the template if it is on this many pages of its host, and on this share.
+#: A subtree belongs to the template if it is on this many different pages of its host, and on this share.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.05
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -159,6 +159,34 @@ def _subtrees(root: Element) -> list[tuple[Element, int, int]]:
     return [x for x in found if x[0].dropped or 2 * x[2] < size]
 
 
+def _rests(root: Element) -> tuple[int, dict[int, int]]:
+    """A digest of the page's main text, and by element the digest of what is left without it.
+
+    Digests are sums over the pieces of text, so copies of a page agree in them whatever is around
+    their articles.
+    """
+    everywhere = inside = depth = hidden = 0
+    open_at, parts = [], {}
+    for what, node in _flat(root):
+        if what == "text":
+            if not hidden and (words := " ".join(node.split())):
+                key = xxhash.xxh3_64_intdigest(words)
+                everywhere += key
+                inside += key if depth else 0
+            continue
+        step = 1 if what == "open" else -1
+        hidden += step if node.dropped else 0
+        depth += step if node.tag in MAIN else 0
+        if what == "open":
+            open_at.append((everywhere, inside))
+        else:
+            before = open_at.pop()
+            parts[id(node)] = everywhere - before[0], inside - before[1]
+    which, total = (1, inside) if inside else (0, everywhere)
+    signed = lambda x: x % (1 << 64) - (1 << 63)
+    return signed(total), {node: signed(total - part[which]) for node, part in parts.items()}
+
+
 def main_text(html: str | None, template: set[int] = frozenset()) -> str:
     """Blocks of the page's main text, joined by an empty line; `template` holds subtree hashes."""
     root = parse(html or "")
@@ -196,22 +224,33 @@ def extract(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_share: fl
     """`page_id`, `url`, main `text` and its length `n_chars` for every row of `pages`.
 
     A null, empty or text-free page gives an empty text. Pages with a null or unreadable url share
-    one nameless host. Repeated rows are each returned, and counted once for the template. Other
-    columns of `pages` are not read.
+    one nameless host. Every row is returned, but for the template, pages that have the same text
+    besides a subtree count as one: what copies of a page share is its content. Other columns of
+    `pages` are not read.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [(page, site, key) for page, site, html in rows.itertuples(index=False) for key in {k for _, k, _ in _subtrees(parse(html or ""))}]
-            yield pd.DataFrame(found, columns=["page_id", "host", "subtree"])
-
-    subtrees = pages.select("page_id", host.alias("host"), "html").mapInPandas(hashes, "page_id long, host string, subtree long")
-    hosts = pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
+            found = []
+            for page, site, html in rows.itertuples(index=False):
+                root = parse(html or "")
+                whole, rests = _rests(root)
+                found.append((page, site, None, whole))
+                found += [(page, site, key, rest) for key, rest in {key: rests[id(node)] for node, key, _ in _subtrees(root)}.items()]
+            yield pd.DataFrame(found, columns=["page_id", "host", "subtree", "rest"], dtype=object)  # a null would turn digests into floats
+
+    found = pages.select("page_id", host.alias("host"), "html").mapInPandas(hashes, "page_id long, host string, subtree long, rest long")
+    subtrees = found.where("subtree is not null").select("page_id", "host", "subtree")
+    # The row without a subtree counts the different pages of the host.
+    counts = saved(
+        found.groupBy("host", "subtree").agg(F.countDistinct("rest").alias("found"))
+        .where(F.col("subtree").isNull() | (F.col("found") >= least_pages)), "subtree-counts")
+    hosts = counts.where("subtree is null").select("host", F.col("found").alias("pages"))
     template = (
-        subtrees.groupBy("host", "subtree").agg(F.count("*").alias("found")).where(F.col("found") >= least_pages)
-        .join(hosts, "host").where(F.col("found") >= least_share * F.col("pages")).select("host", "subtree")
+        counts.where("subtree is not null").join(hosts, "host")
+        .where(F.col("found") >= least_share * F.col("pages")).select("host", "subtree")
     )
     marked = subtrees.join(template, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 

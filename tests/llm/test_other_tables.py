@@ -28,6 +28,15 @@ def test_site_template_is_removed(spark):
     assert [found[i].text for i in (20, 21, 22, 23)] == ["", "", "just text", "Headline\n\nin"]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "".join(f"<p>paragraph {i} of the story</p>" for i in range(5))
+    rows = [(i, f"http://a.example/{i}", page(i, story)) for i in range(12)]
+    rows += [(i, f"http://a.example/{i}", page(i, f"<p>only here {i}</p><p>and this {i}</p>")) for i in range(20, 32)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[i] for i in range(12)} == {"\n\n".join(f"paragraph {i} of the story" for i in range(5))}
+    assert all(found[i] == f"only here {i}\n\nand this {i}" for i in range(20, 32))
+
+
 def test_names_of_asides_spare_the_article():
     article = "<article><header class='entry-header'><h1>Headline</h1></header><p>text</p></article>"
     for wrapper in ("has-sidebar", "content-with-sidebar", "sidebar", "header"):
