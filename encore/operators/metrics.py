@@ -70,6 +70,15 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", buckets:
     return _auc_from_counts(_class_counts(scored, s.cast("double"), label), "_s", buckets)
 
 
+def grouped_roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Exact ROC-AUC of each group, ties counting one half: the group columns and auc (NULL if a class is absent)."""
+    counts = materialize(df.groupBy(*group, score).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("pos"), F.sum((F.col(label) == 0).cast("long")).alias("neg")))
+    ranked = running_totals(counts, [score], {"negs": F.col("neg")}, group)
+    area = F.sum(F.col("pos") * (F.col("negs_before") + F.col("neg") / 2.0))
+    return ranked.groupBy(*group).agg(F.try_divide(area, F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+
+
 def approx_roc_auc(df: DataFrame, label: str = "label", score: str = "score", bins: int = 2000,
                    relative_error: float = 1e-4) -> DataFrame:
     """ROC-AUC with scores grouped into about ``bins`` equal-count ranges.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from encore.operators.boosting import TreeSettings, first_trees, fit_members, settings_grid, with_probability
+from encore.operators.tuning import compare_settings
 from encore.plans.features import FEATURES
 from encore.plans.features import account_features, write_account_features
 from encore.plans.training import TrainedState, fit_table, labelled, numeric_feature_columns, train_ensemble
@@ -35,6 +37,14 @@ def test_tuning_table(state):
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in state.tuning)
 
 
+def test_settings_are_scored_on_all_held_out_rows(spark):
+    # One feature of two values; three quarters of the labels agree with it, so the exact area is 0.75.
+    rows = [(f"a{i}", [float(i // 3 % 2)], int(i // 6 % 4 < 1 + 2 * (i // 3 % 2)), i % 3) for i in range(2400)]
+    train = spark.createDataFrame(rows, "account_id string, x array<double>, label int, fold int")
+    train = train.select("account_id", array_to_vector("x").alias("features"), "label", "fold")
+    assert compare_settings(train, GRID, "fold", 3, 42, sample_rows=600) == {(i, f): 0.75 for i in range(4) for f in range(3)}
+
+
 def test_out_of_fold_once_each(spark, state):
     loc = data_dir("sf0.001")
     oof = state.out_of_fold
