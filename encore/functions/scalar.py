@@ -15,15 +15,16 @@ NULL_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Each pattern ends with \z, as $ would also match before a final line break.
 # A plain decimal number: optional sign, digits, optional point and fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A date and time written year-month-day hour:minute:second, four-digit year, other fields one
 # or two digits, '-' and ':' separators and a single space.
-YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # A season such as 2013-2014: two integers joined by one dash.
-SEASON = r"^([0-9]+)-([0-9]+)$"
+SEASON = r"^([0-9]+)-([0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -91,11 +92,3 @@ def clip(c: Column | str, lo: float = 1e-6, hi: float = 1 - 1e-6) -> Column:
         .when(c > hi, F.lit(hi))
         .otherwise(c)
     )
-
-
-def strict_long(c: Column | str, what: str) -> Column:
-    """Cast to bigint, stopping the job on NULL or text that is not an integer."""
-    c = _col(c)
-    return F.when(c.isNotNull() & c.cast("string").rlike(r"^[+-]?[0-9]+$"), c.cast("long")).otherwise(
-        F.raise_error(F.lit(f"not an integer in {what}")).cast("long")
-    )

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.metrics import hard_prediction, roc_auc
+from encore.operators.metrics import hard_prediction
 from encore.operators.tuning import compare_settings
 from encore.sources.storage import finished_copy, save_copy
 
@@ -65,15 +65,6 @@ def with_probability(model: GBTClassificationModel, df: DataFrame, name: str = "
     return out.select(*keep, vector_to_array("probability")[1].alias(name))
 
 
-def validation_auc(model: GBTClassificationModel, validation: DataFrame, label: str = "label") -> float | None:
-    return roc_auc(with_probability(model, validation, "_p"), label, "_p").first()["auc"]
-
-
-def default_parallelism(spark) -> int:
-    """Concurrent fits: twice the cores, since a fit on a small table waits on scheduling more than CPU."""
-    return max(4, min(32, 2 * spark.sparkContext.defaultParallelism))
-
-
 def _pool(parallelism: int):
     return ThreadPoolExecutor(max_workers=max(1, parallelism), thread_name_prefix="fit")
 
@@ -101,12 +92,11 @@ def first_trees(model: GBTClassificationModel, n: int, spark) -> GBTClassificati
 
 def grid_search(
     train: DataFrame, grid: Sequence[TreeSettings], fold: str = "fold", k: int = 3, seed: int = 42,
-    parallelism: int | None = None,
 ) -> tuple[list[dict], TreeSettings]:
     """Mean validation AUC of every candidate over ``k`` folds; the best, ties to the earliest.
 
     ``train`` holds ``features``, ``label`` and ``fold``, and should be checkpointed. The fits are
-    dealt out over Spark tasks (see ``encore.operators.tuning``); ``parallelism`` is not used.
+    dealt out over Spark tasks (see ``encore.operators.tuning``).
     Returns one dict per candidate (settings, mean_auc, chosen) and the chosen settings.
     """
     aucs = compare_settings(train, grid, fold, k, seed)

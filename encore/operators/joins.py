@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +10,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Persist a small-looking side, count it, and mark it for broadcast only if it is small.
-
-    Returns the side (broadcast-hinted when ``rows <= max_rows``) and its row count. A side
-    above the bound is joined by shuffle, where adaptive execution splits skewed partitions.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    return (F.broadcast(df) if rows <= max_rows else df), rows
-
-
 def lookup_join(
     big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False,
-    max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS, *, known_rows: int,
 ) -> DataFrame:
     """Join ``small`` onto ``big`` by ``keys``, broadcasting ``small`` when its size allows.
 
     With ``null_safe`` a NULL key matches a NULL key (SQL ``<=>``), which lets a lookup keyed
-    by raw category values carry an entry for "missing". ``known_rows`` is the already measured
-    size of ``small``, which saves the counting pass.
+    by raw category values carry an entry for "missing". ``known_rows`` is the measured size of ``small``;
+    above ``max_rows`` it is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    if known_rows is None:
-        side, _ = sized_side(small, max_rows)
-    else:
-        side = F.broadcast(small) if known_rows <= max_rows else small
+    side = F.broadcast(small) if known_rows <= max_rows else small
     if not null_safe:
         return big.join(side, keys, how)
     renamed = side.select(*[F.col(c).alias(f"_lk_{c}") for c in keys],

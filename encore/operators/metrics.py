@@ -8,7 +8,7 @@ its positive and negative counts, and the count of negatives below each score is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyspark.ml.feature import Bucketizer
@@ -103,6 +103,30 @@ def approx_roc_auc(df: DataFrame, label: str = "label", score: str = "score", bi
     return _auc_from_counts(_class_counts(ranged, F.col("_range"), label), "_s", bucket=bucket)
 
 
+def gains_table(df: DataFrame, label: str = "label", score: str = "score", bands: int = 10) -> DataFrame:
+    """How many buyers the best-scored part of the rows holds: one row for each band that has rows.
+
+    A row's band follows from the number of rows with a strictly higher score, so equal scores share one,
+    and only the order of scores matters. band (1 is the best), accounts, buyers, mean_score, response_rate,
+    captured (share of all buyers in this and better bands) and lift (response over that of all rows);
+    the last two are NULL without buyers. Rows without a score are left out.
+    """
+    p = F.col(score).cast("double")
+    scored = df.where(p.isNotNull() & ~F.isnan(p)).groupBy((-p).alias("_s")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum((F.col(label) == 1).cast("long")).alias("buyers"))
+    scored = materialize(scored.withColumn("buyers", F.coalesce("buyers", F.lit(0))))
+    rows, bought = scored.agg(F.sum("accounts"), F.sum("buyers")).first()
+    ranked = running_totals(scored, ["_s"], {"better": F.col("accounts")})
+    band = (F.floor(F.lit(bands) * F.col("better_before") / F.lit(rows or 1)) + 1).cast("int")
+    found = ranked.groupBy(band.alias("band")).agg(
+        F.sum("accounts").alias("accounts"), F.sum("buyers").alias("buyers"), (-F.sum(F.col("_s") * F.col("accounts"))).alias("_scores"))
+    so_far = F.sum("buyers").over(Window.orderBy("band"))  # one row for each band
+    rate = F.col("buyers") / F.col("accounts")
+    everyone = F.lit(bought or None).cast("double")
+    return found.select("band", "accounts", "buyers", (F.col("_scores") / F.col("accounts")).alias("mean_score"), rate.alias("response_rate"),
+                        (so_far / everyone).alias("captured"), (rate / (everyone / F.lit(rows or 1))).alias("lift"))
+
+
 def _confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
     y, p = F.col(label), F.col(prediction)
     def n(cond):

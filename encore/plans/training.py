@@ -47,6 +47,7 @@ from encore.operators.boosting import (
 from encore.operators.folds import fold_roles, ordered_folds, stratified_folds
 from encore.operators.impute import ImputationModel
 from encore.operators.metrics import evaluation_summary, hard_prediction, roc_auc
+from encore.operators.importance import feature_importance
 from encore.operators.scaling import ScalerStats, fit_scaler
 from encore.plans.features import account_features, with_unique_key, write_account_features
 from encore.sources.storage import (
@@ -131,7 +132,7 @@ class TrainedState:
 
 def train_ensemble(
     features: DataFrame, imputation: ImputationModel, labels: DataFrame, grid=None, seed: int = SEED,
-    tuning_folds: int = 3, members: int = 5, parallelism: int | None = None, folder: str | None = None,
+    tuning_folds: int = 3, members: int = 5, folder: str | None = None,
     resume_members: bool = True,
 ) -> TrainedState:
     """Tune, fit the fold ensemble and score out of fold (see the module docstring).
@@ -153,7 +154,7 @@ def train_ensemble(
         tuning = [r.asDict() for r in spark.read.parquet(f"{tuned}/table").collect()]
         chosen = grid[[r["chosen"] for r in tuning].index(True)]
     else:
-        tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed, parallelism=parallelism)
+        tuning, chosen = grid_search(table, grid, fold="tune_fold", k=tuning_folds, seed=seed)
         if folder:
             save_copy(spark, f"{folder}/tuning", lambda copy: tuning_frame(spark, tuning).coalesce(1).write.parquet(f"{copy}/table"))
     fitted = fit_members(table, chosen, fold="fold", k=members, seed=seed, parallelism=members,
@@ -248,6 +249,18 @@ def run_training_matrix(spark, location):
     return scaled_matrix(rows, stats)
 
 
+def write_training_matrix(accounts: DataFrame, subscriptions: DataFrame, labels: DataFrame, output: str) -> DataFrame:
+    """The scaled features of labelled accounts, with ``features``, ``vocabulary`` and ``scaler`` written to ``output``.
+
+    Every numeric column that the accounts have besides the declared ones is a feature too.
+    """
+    built, _ = write_account_features(accounts, subscriptions, output)
+    rows = labelled(built, labels)
+    stats = ScalerStats.from_frame(fit_scaler(rows, numeric_feature_columns(rows)))
+    stats.save(accounts.sparkSession, f"{output}/scaler")
+    return scaled_matrix(rows, stats)
+
+
 def run_split_features_label(spark, location):
     _, rows, stats = training_features(spark, location)
     m = scaled_matrix(rows, stats)
@@ -313,6 +326,15 @@ def run_fold_ensemble(spark, location):
     return spark.createDataFrame(rows, "fold int, train_rows bigint, validation_rows bigint, validation_auc double")
 
 
+def run_feature_importance(spark, location):
+    """How far the out-of-fold AUC falls when each feature of the trained ensemble is shuffled."""
+    state = trained_state(spark, location)
+    a, s, _ = _tables(spark, location)
+    rows = account_features(a, s, model=state.imputation).join(state.out_of_fold.select("account_id", "label", "fold"), "account_id")
+    matrix = state.scaler.transform(rows, ["account_id", "label", "fold"])
+    return feature_importance(matrix, state.members, state.scaler.features, SEED)
+
+
 def run_predict_probability(spark, location):
     state = trained_state(spark, location)
     a, s, _ = _tables(spark, location)

@@ -60,16 +60,30 @@ def save_copy(spark: SparkSession, path: str, write: Callable[[str], None]) -> s
     """
     folder = f"{path}/copy-{uuid.uuid4().hex[:12]}"
     write(folder)
-    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.text(f"{folder}/_COMPLETE")
+    mark_finished(spark, folder)
     return folder
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Note in a folder that everything in it is written."""
+    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.text(f"{folder}/_COMPLETE")
+
+
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of this pattern that are marked as finished."""
+    marks = _hadoop_path(spark, f"{pattern}/_COMPLETE/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().getParent().toString() for status in found or [])
+
+
+def finished_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the finished folders ``v0``, ``v1``, ... below ``path``."""
+    return [int(folder.rpartition("/v")[2]) for folder in _finished(spark, f"{path}/v*")]
+
+
 def finished_copy(spark: SparkSession, path: str) -> str | None:
     """A folder that ``save_copy`` finished below ``path``, if there is one."""
-    pattern = _hadoop_path(spark, f"{path}/copy-*/_COMPLETE/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    copies = sorted(status.getPath().getParent().getParent().toString() for status in found or [])
-    return copies[0] if copies else None
+    return next(iter(_finished(spark, f"{path}/copy-*")), None)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

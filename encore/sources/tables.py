@@ -61,9 +61,9 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 def check_schema(name: str, actual: T.StructType, expected: T.StructType) -> None:
     """Raise SchemaMismatch naming the table and column when names or types differ.
 
-    Accounts may have further numeric columns, which become features.
+    Accounts may have further columns: numeric ones become features, others are not used.
     """
-    added = {f.name for f in actual.fields if name == "accounts" and isinstance(f.dataType, T.NumericType)}
+    added = {f.name for f in actual.fields if name == "accounts"}
     got = [(f.name, f.dataType) for f in actual.fields if f.name not in added - set(expected.names)]
     want = [(f.name, f.dataType) for f in expected.fields]
     if [n for n, _ in got] != [n for n, _ in want]:

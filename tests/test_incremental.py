@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from encore.plans import incremental
 from encore.plans.features import account_features, run_subscription_features
 from encore.plans.incremental import FeatureTable
 from encore.sources.tables import read_table
@@ -31,6 +32,21 @@ def test_upsert_equals_full_build(spark):
     assert_same_rows(merged, account_features(accounts, subs).collect())
 
 
+def test_stopped_update_leaves_the_version_before(spark, monkeypatch):
+    accounts, subs = (read_table(spark, data_dir("sf0.001"), n) for n in ("accounts", "subscriptions"))
+    some, rest = subs.where("season < '2005-2006'"), subs.where("season >= '2005-2006'")
+    table = FeatureTable(spark, fresh("features"))
+    before = table.create(accounts, some).collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "mark_finished", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(accounts, rest)
+    assert table.version() == 0
+    assert_same_rows(table.features(), before)
+    assert_same_rows(table.merge(accounts, rest), account_features(accounts, subs).collect())
+    assert table.version() == 1
+
+
 def test_stream_restart_equals_batch(spark):
     loc = data_dir("sf0.001")
     subs = read_table(spark, loc, "subscriptions")

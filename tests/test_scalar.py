@@ -60,3 +60,11 @@ def test_clip_keeps_missing(spark):
     df = one_column(spark, [-0.2, 0.0, 0.5, 1.0, 2.0, None, float("nan")], "double")
     got = [r[0] for r in df.select(S.clip("x")).collect()]
     assert got == [1e-6, 1e-6, 0.5, 1 - 1e-6, 1 - 1e-6, None, None]
+
+
+def test_a_final_line_break_is_other_text(spark):
+    row = spark.createDataFrame([("5\n", "2001-02-03 4:5:6\n", "2001-2002\n")], "number string, time string, season string")
+    found = row.select(S.coerce_number("number"), S.parse_ymd_hms("time")).first()
+    assert tuple(found) == (None, None)
+    with pytest.raises(Exception, match="malformed season"):
+        row.select(S.season_part("season", 1)).collect()

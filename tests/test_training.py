@@ -24,7 +24,7 @@ def state(spark):
     loc = data_dir("sf0.001")
     built = write_account_features(read_table(spark, loc, "accounts"), read_table(spark, loc, "subscriptions"),
                                    run_folder(spark, "features"))
-    return train_ensemble(*built, read_table(spark, loc, "subscription_labels"), GRID, parallelism=4)
+    return train_ensemble(*built, read_table(spark, loc, "subscription_labels"), GRID)
 
 
 def test_tuning_table(state):
