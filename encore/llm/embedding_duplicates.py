@@ -22,6 +22,8 @@ from encore.llm.tables import read, saved
 
 SIMILAR = 0.98
 MISS = 1e-6
+#: Vectors of one block of a crowded bucket; two blocks are compared at a time.
+BLOCK = 512
 #: Unlike vectors that may share a bucket, on average.
 STRANGERS = 8
 
@@ -48,7 +50,10 @@ def _units(column: pa.Array) -> np.ndarray:
 
 
 def _compare(group: pa.Table, bits: int, tables: int, similar: float) -> pa.Table:
-    """Links of each vector in this block pair, and a spanning forest of the links."""
+    """Links of each vector in this block pair, and paths through the vectors that the links connect.
+
+    A path joins the same vectors as their links do, but gives none of them more than two neighbours.
+    """
     keys, copies, mine = (group[c].to_numpy() for c in ("vec_id", "copies", "mine"))
     units = _units(group["embedding"].combine_chunks())
     a, b = np.nonzero(np.triu(units @ units.T >= similar, 1))
@@ -61,16 +66,16 @@ def _compare(group: pa.Table, bits: int, tables: int, similar: float) -> pa.Tabl
     a, b = a[own], b[own]
     links = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
     root = np.arange(len(keys))
-    forest = []
     for x, y in zip(a, b):
         if root[x] != root[y]:
             root[root == root[y]] = root[x]
-            forest.append((keys[x], keys[y]))
     linked = np.flatnonzero(links)
-    ones, others = ([int(e[i]) for e in forest] for i in (0, 1))
+    path = np.lexsort((keys, root))
+    joined = root[path[1:]] == root[path[:-1]]
+    ones, others = keys[path[:-1][joined]], keys[path[1:][joined]]
     return pa.table({
-        "a": pa.array([*keys[linked].tolist(), *ones], pa.int64()),
-        "b": pa.array([*[None] * len(linked), *others], pa.int64()),
+        "a": pa.array([*keys[linked].tolist(), *ones.tolist()], pa.int64()),
+        "b": pa.array([*[None] * len(linked), *others.tolist()], pa.int64()),
         "links": pa.array([*links[linked].astype(int).tolist(), *[0] * len(ones)], pa.int64()),
     })
 
@@ -112,7 +117,7 @@ def near_duplicate_vectors(vectors: DataFrame, similar: float = SIMILAR, miss: f
         classes.select("vec_id", "label", "embedding", "dimension").mapInArrow(
             place, f"vec_id long, label {label}, dimension int, hash_table int, bucket long"), "buckets")
     crowded = placed.groupBy(*keys).count().where("count > 1").drop("count")
-    pairs = saved(block_pairs(placed.join(crowded, keys), keys, "vec_id"), "block-pairs")
+    pairs = saved(block_pairs(placed.join(crowded, keys), keys, "vec_id", BLOCK), "block-pairs")
     found = saved(compare_blocks(
         pairs.join(classes.select("vec_id", "copies", "embedding"), "vec_id"), pairs.count(), keys,
         lambda group: _compare(group, bits, tables, similar), "a long, b long, links long"), "vector-links")

@@ -20,6 +20,8 @@ from encore.llm.tables import read
 LEAF = ["domain", "language", "origin"]
 #: Weights of the standard mixture, relative to siblings; what is not named weighs 1.
 WEIGHTS = {("curated",): 2.0, ("curated", "en"): 2.0, ("crawl", "en"): 2.0}
+#: The branch of a null language or source, which no real name equals.
+NAMELESS = "\0"
 #: Sources outside the curated domain.
 CRAWLS = ("src0",)
 
@@ -87,10 +89,10 @@ def mix_sources(
     language, and only the leaves' totals reach the driver.
     """
     spark = docs.sparkSession
-    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    source = F.coalesce(F.col("source").cast("string"), F.lit(NAMELESS))
     leaf = F.struct(
         F.when(source.isin(*crawls), "crawl").otherwise("curated").alias("domain"),
-        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"), source.alias("origin"))
+        F.coalesce(F.col("lang").cast("string"), F.lit(NAMELESS)).alias("language"), source.alias("origin"))
     counted = docs.select(leaf.alias("leaf"), F.col("doc_id").cast("long").alias("key"), count_words(F.col("text")).alias("words")).select("leaf.*", "key", "words")
     totals = counted.groupBy(*LEAF).agg(F.sum("words").alias("words"), F.count("*").alias("documents")).collect()
     held = {tuple(row[c] for c in LEAF): row["words"] for row in totals}
@@ -118,10 +120,10 @@ def mix_sources(
     )
     chosen = leaves.join(beyond, LEAF, "left").select(F.struct(*LEAF).alias("leaf"), "whole", "stop")
 
-    last = F.when(F.col("__plan.stop").isNull(), 0).when(order("doc_id", "__plan.whole") < F.col("__plan.stop"), 1).otherwise(0)
+    last = F.when(F.col("__plan.stop").isNull(), 0).when(order("__key", "__plan.whole") < F.col("__plan.stop"), 1).otherwise(0)
     rest = [c for c in docs.columns if c != "copies"]
     return (
-        docs.select(*rest, leaf.alias("__leaf")).join(chosen.select(F.col("leaf").alias("__leaf"), F.struct("whole", "stop").alias("__plan")), "__leaf")
+        docs.select(*rest, leaf.alias("__leaf"), F.col("doc_id").cast("long").alias("__key")).join(chosen.select(F.col("leaf").alias("__leaf"), F.struct("whole", "stop").alias("__plan")), "__leaf")
         .select(*rest, (F.col("__plan.whole") + last).cast("int").alias("copies")).where("copies > 0")
     )
 

@@ -37,15 +37,20 @@ ASIDE = re.compile(
     r"(?:^|[\s\"'])(?:(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
     r"|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|contentinfo|complementary|search|login"
     r"|comments?|disqus|replies|respond|related|share|sharing|social)(?:[_-]+(?=[a-z])|(?=$|[\s\"'])))+(?:$|[\s\"'])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+#: Names of adverts and reader comments, told by their first word. They go whatever their size.
+NEVER_TEXT = re.compile(r"(?:^|[\s\"'])(?:ads?|advert[a-z]*|sponsor(?:ed|s)?|comments?|disqus)(?:[_-][^\s\"']*)?(?=$|[\s\"'])", re.I)
+#: A quote only encloses a value right after "="; anywhere else it is an ordinary character of the tag.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:[\s/]++|=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$)|[^\s>"'][^\s>]*+)?+)?+|=)*+)(?:>|$)""", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "children", "dropped")
+    __slots__ = ("tag", "children", "dropped", "never")
 
     def __init__(self, tag: str, dropped: bool = False):
-        self.tag, self.dropped = tag, dropped
+        self.tag, self.dropped, self.never = tag, dropped, False
         self.children: list[Element | str] = []
 
 
@@ -83,8 +88,10 @@ def parse(html: str) -> Element:
                 break
         # A page's header is template; an article's own header holds its headline.
         element = Element(tag, tag in NEVER or tag == "header" and not any(e.tag in MAIN for e in stack))
-        if tag in CONTAINERS and tag != "header" and not element.dropped and token[3]:
-            if any(ASIDE.search(m) for m in NAMES.findall(token[3])):
+        if (tag in BLOCKS or tag == "span") and tag not in ("html", "body", "header") and not element.dropped and token[3]:
+            names = NAMES.findall(token[3])
+            element.never = any(NEVER_TEXT.search(m) for m in names)
+            if element.never or tag in CONTAINERS and any(ASIDE.search(m) for m in names):
                 named[id(element)] = element
         stack[-1].children.append(element)
         if tag in RAW:
@@ -111,7 +118,10 @@ def _flat(root: Element, deleted: frozenset[int] | set[int] = frozenset()) -> It
 
 
 def _drop_asides(root: Element, named: dict[int, Element]) -> None:
-    """Drop the named containers, but none with all articles of the page or most of its text."""
+    """Drop the named parts, but none with all articles of the page.
+
+    A part with most of the page's text stays too, unless its name says advert or comments.
+    """
     size = articles = hidden = 0
     open_at, parts = [], []
     for what, node in _flat(root):
@@ -124,12 +134,12 @@ def _drop_asides(root: Element, named: dict[int, Element]) -> None:
             articles += node.tag in MAIN and not hidden
         if id(node) in named:
             if what == "open":
-                open_at.append((size, articles))
+                open_at.append((size, articles - (node.tag in MAIN and not hidden)))
             else:
                 before, outside = open_at.pop()
                 parts.append((node, size - before, articles - outside))
     for node, length, held in parts:
-        node.dropped = 2 * length <= size and not (held and held == articles)
+        node.dropped = (node.never or 2 * length <= size) and not (held and held == articles)
 
 
 def _subtrees(root: Element) -> list[tuple[Element, int, int]]:
@@ -241,7 +251,8 @@ def extract(pages: DataFrame, least_pages: int = TEMPLATE_PAGES, least_share: fl
                 found += [(page, site, key, rest) for key, rest in {key: rests[id(node)] for node, key, _ in _subtrees(root)}.items()]
             yield pd.DataFrame(found, columns=["page_id", "host", "subtree", "rest"], dtype=object)  # a null would turn digests into floats
 
-    found = pages.select("page_id", host.alias("host"), "html").mapInPandas(hashes, "page_id long, host string, subtree long, rest long")
+    found = saved(pages.select("page_id", host.alias("host"), "html").mapInPandas(
+        hashes, "page_id long, host string, subtree long, rest long"), "page-subtrees")
     subtrees = found.where("subtree is not null").select("page_id", "host", "subtree")
     # The row without a subtree counts the different pages of the host.
     counts = saved(

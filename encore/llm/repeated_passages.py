@@ -106,15 +106,15 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     found = texts.mapInArrow(runs, "digest long, doc_id long")
     firsts = found.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     known = saved(
-        found.join(firsts, "digest").where("doc_id > first_id").groupBy(F.col("doc_id").alias("copy_id"))
-        .agg(F.collect_set("digest").alias("known_runs")), "known-runs")
+        found.join(firsts, "digest").where("doc_id > first_id").groupBy(F.col("doc_id").alias("__copy"))
+        .agg(F.collect_set("digest").alias("__known")), "known-runs")
     rest = [c for c in docs.columns if c not in ("removed_words", "text")]
     rows = docs.select(*rest, F.col("text").cast("string")).join(
-        known.hint("merge"), F.col("doc_id").cast("long") == F.col("copy_id"), "left").drop("copy_id")
+        known.hint("merge"), F.col("doc_id").cast("long") == F.col("__copy"), "left").drop("__copy")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, known = batch.column("text").to_pylist(), batch.column("known_runs")
+            texts, known = batch.column("text").to_pylist(), batch.column("__known")
             removed = [0] * len(texts)
             for i in np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 words = next(scan(pa.array([texts[i]], pa.string()), lower=False))[2]

@@ -45,6 +45,24 @@ def test_names_of_asides_spare_the_article():
     assert page_text.main_text("<article><p>a longer text</p><div class='related'><article>other</article></div></article>") == "a longer text"
 
 
+def test_adverts_and_comments_go_whatever_their_size():
+    story = "<article><p>the story</p>{0}</article>"
+    long = "<p>a comment that is longer than the whole story</p>" * 3
+    for inner in (f"<div class='comment-list'>{long}</div>", f"<section class='x comment-section'>{long}</section>", "<div class='ad-slot'>buy</div>",
+                  "<div class=ad-container><p>buy</p></div>", "<p class='ad'>buy</p>"):
+        assert page_text.main_text(story.format(inner)) == "the story"
+    assert page_text.main_text(f"<div><p>the story</p></div><div id='comments'>{long}</div>") == "the story"
+    assert page_text.main_text(f"{story.format('')}<div id=comments><article>{long}</article></div>") == "the story"
+    assert page_text.main_text(f"<div class='comments'>{story.format('')}</div><p>{long}</p>") == "the story"
+    assert page_text.main_text("<p class='address adaptive commentary'>text</p>") == "text"
+
+
+def test_stray_quotes_stay_in_their_tag():
+    for tag in ('<div class="a"">', "<div title=it's>", "<div title=it's class=b>", '<div a"b=\'x > y\' / >', "<div =x ==y>", "<div class = 'a>b' ''>"):
+        assert page_text.main_text(f"{tag}text here</div><p>it's \"more\"</p>") == "text here\n\nit's \"more\""
+    assert page_text.main_text("<p>5 < 6 <b" + " a=" * 50_000) == "5 < 6"
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))

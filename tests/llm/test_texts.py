@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm import bpe, language_model, mixture, near_duplicates, quality_classifier, quality_rules, recurrent, repeated_passages
@@ -204,6 +205,32 @@ def test_mixture_meets_budgets(docs, texts):
         assert budget - max(words.values()) <= used[source, lang or None] <= budget + 1
 
 
+def test_mixture_takes_the_prefix_of_the_seeded_order(spark):
+    # Integer ids, a null language beside an empty one, and a clashing column.
+    rows = [(i, "w " * (i % 7 + 1), ["en", "", None][i % 3], "src1", 9) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, copies int")
+    wide = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    found = {r.doc_id: r.copies for r in mixture.mix_sources(docs, weights={}, part=0.5).collect()}
+    assert found == {r.doc_id: r.copies for r in mixture.mix_sources(wide, weights={}, part=0.5).collect()}
+    budget = sum(i % 7 + 1 for i in range(400)) * 0.5 / 3
+    order = {r.doc_id: r.place for r in wide.select("doc_id", F.pmod(F.xxhash64(F.lit(17), F.lit(0), "doc_id"), F.lit(1 << 40)).alias("place")).collect()}
+    for branch in range(3):
+        taken, used = set(), 0
+        for i in sorted(range(branch, 400, 3), key=order.get):
+            used += i % 7 + 1
+            if used > int(budget):
+                break
+            taken.add(i)
+        assert {i for i in found if i % 3 == branch} == taken
+
+
+def test_repeats_beside_clashing_columns(spark):
+    passage = " ".join(f"word{i * i}" for i in range(80))
+    rows = [(i, passage, i, "x") for i in (1, 2)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, copy_id long, known_runs string")).collect()
+    assert {(r.doc_id, r.copy_id, r.known_runs, r.removed_words > 60) for r in found} == {(1, 1, "x", False), (2, 2, "x", True)}
+
+
 def test_empty_tables(spark, docs, labels):
     none, unlabelled = docs.limit(0), labels.limit(0)
     for out in (near_duplicates.near_duplicates(none), quality_rules.apply_rules(none, unlabelled), bpe.digest(none),
