@@ -6,6 +6,10 @@ values bring together documents that may overlap; each document is listed only u
 values, because two similar sketches must share one of those. Within a list, the union of two
 sketches estimates their similarity, and pairs that may reach the threshold are confirmed on the
 full shingle sets. Only the links of a spanning forest leave a task, never all pairs.
+
+A large group is compared in two rounds. First its members meet the group's first document and some
+of each other, which connects nearly all copies. Then only members outside the largest component so far
+meet the whole group, so the work follows the size of a group of copies and not its square.
 """
 
 from __future__ import annotations
@@ -16,10 +20,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.blocks import block_pairs, compare_blocks
+from encore.llm.blocks import BLOCK, compare_blocks
 from encore.llm.components import components
 from encore.llm.tables import read, saved
 from encore.llm.words import Words, mix, scan, windows
@@ -135,8 +139,8 @@ def _estimates(sketch: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: n
     return (twice & inside).sum(axis=1) / np.maximum(np.minimum(distinct[:, -1], SKETCH), 1)
 
 
-def _forest(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Confirmed links that connect the documents as all their links would."""
+def _forest(keys: np.ndarray, joined: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links that, with what `joined` already connects, connect the documents as all their links would."""
     n = len(keys)
     sizes = np.diff(first)
     sketch = np.full((n, SKETCH), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -145,11 +149,12 @@ def _forest(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: in
         sketch[i, : len(kept)] = kept
     left, right = np.triu_indices(n, 1)
     alike = 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right])
+    alike &= joined[left] != joined[right]
     left, right = left[alike], right[alike]
     found = _estimates(sketch, sizes, left, right)
     order = np.argsort(-found, kind="stable")
     order = order[found[order] >= shared_part(percent)]
-    root = list(range(n))
+    root = np.unique(joined, return_index=True)[1][np.unique(joined, return_inverse=True)[1]].tolist()
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -171,6 +176,35 @@ def _forest(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray, percent: in
     return links
 
 
+def _first_round(members: DataFrame) -> DataFrame:
+    """Each group's members in blocks, every one of which holds the group's first document too."""
+    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "hub").withColumn("low", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    heads = sizes.select(F.col("hub").alias("doc_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
+    return dealt.select("doc_id", "hub", "low").union(heads).distinct().select("*", F.col("low").alias("high"), F.col("doc_id").alias("joined"))
+
+
+def _second_round(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """For groups of several blocks: members outside the largest component, with all members of their group."""
+    own = members.join(joined.select(F.col("node").alias("doc_id"), F.col("component").alias("joined")), "doc_id", "left")
+    own = own.withColumn("joined", F.coalesce("joined", "doc_id"))
+    parts = own.groupBy("hub", "joined").agg(F.count("*").alias("size"))
+    groups = parts.groupBy("hub").agg(F.max_by("joined", F.struct("size", "joined")).alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    groups = groups.where((F.col("all") > BLOCK) & (F.col("most") < F.col("all"))).select(
+        "hub", "largest", F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("lows"), F.ceil(F.col("all") / BLOCK).cast("int").alias("highs"))
+    placed = own.join(groups, "hub")
+
+    def blocks(n: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    def mine(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+
+    rest = placed.where(F.col("joined") != F.col("largest")).select("doc_id", "hub", mine("lows").alias("low"), F.explode(blocks("highs")).alias("high"), "joined")
+    every = placed.select("doc_id", "hub", F.explode(blocks("lows")).alias("low"), mine("highs").alias("high"), "joined")
+    return rest.union(every).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Every document with its number of shingles, its component and whether it is the one kept.
 
@@ -190,12 +224,19 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
 
     def compare(group: pa.Table) -> pa.Table:
         hashes, first = shingle_sets(next(scan(group["text"], scan_bytes=1 << 60))[2])
-        links = _forest(group["doc_id"].to_numpy(), hashes, first, percent)
+        links = _forest(group["doc_id"].to_numpy(), group["joined"].to_numpy(), hashes, first, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    pairs = saved(block_pairs(members, ["hub"], "doc_id"), "block-pairs")
-    links = compare_blocks(pairs.join(texts, "doc_id"), pairs.count(), ["hub"], compare, "a long, b long")
-    joined = components(links).select(F.col("node").alias("first_id"), "component")
+    def linked(blocks: DataFrame, name: str) -> DataFrame:
+        blocks = saved(blocks, f"{name}-blocks")
+        return saved(compare_blocks(blocks.join(texts, "doc_id"), blocks.count(), ["hub"], compare, "a long, b long"), f"{name}-links")
+
+    links = linked(_first_round(members), "first")
+    joined = components(links)
+    more = linked(_second_round(members, joined), "second")
+    if not more.isEmpty():
+        joined = components(links.union(more))
+    joined = joined.select(F.col("node").alias("first_id"), "component")
     classes = alike.join(joined, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     alone = F.when(F.col("digest").isNull(), F.col("doc_id").cast("string").cast("binary")).otherwise(F.col("digest"))
     return (

@@ -78,6 +78,29 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_large_group_of_near_copies_equals_all_pairs(spark):
+    # Made-up copies that drift away from the first one, so that its far members only link to each other.
+    rng = random.Random(11)
+    words, texts = [f"w{i}" for i in range(120)], []
+    for i in range(700):
+        own = words[:]
+        for at in rng.sample(range(120), i % 3):
+            own[at] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(own))
+        if i % 40 == 39:
+            words[rng.randrange(120)] = f"y{i}"
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.component_id for r in found.collect()}
+    sets = [frozenset(tuple(t.split()[i : i + 5]) for i in range(116)) for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 1 and found == dict(enumerate(root))
+
+
 def test_corpus_keeps_one_of_copies_from_80_percent_on(spark):
     base = [f"w{i}" for i in range(94)]  # 90 shingles; each changed word replaces five
     change = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
@@ -138,6 +161,20 @@ def test_base_likelihood_equals_plain_sums(docs, texts):
         assert row.score < 0
 
 
+def test_long_texts_get_lanes_of_their_own(monkeypatch):
+    rng = np.random.default_rng(4)
+    lengths = np.array([30, 1, 0, 5000, 12, 900, 7] + [20] * 60)
+    first = np.append(0, np.cumsum(lengths))
+    tokens = rng.integers(0, recurrent.CLASSES * recurrent.CLASS_SIZE, first[-1])
+    w = recurrent.initial(np.bincount(tokens, minlength=recurrent.CLASSES * recurrent.CLASS_SIZE))
+    alone = [recurrent.log_probabilities(w, tokens[a:b], np.array([0, b - a]))[0] for a, b in zip(first, first[1:])]
+    held, reader = [], recurrent.Reader
+    monkeypatch.setattr(recurrent, "Reader", lambda *args: held.append(reader(*args)) or held[-1])
+    monkeypatch.setattr(recurrent, "CELLS", 100)
+    assert np.allclose(recurrent.log_probabilities(w, tokens, first), alone, rtol=1e-4)
+    assert len(held) > 1 and sum(r.tokens.size for r in held) <= 4 * len(tokens)
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(float) + rng.normal(0, 0.1, v.shape) for k, v in recurrent.initial(rng.integers(1, 50, 4096)).items()}
