@@ -178,7 +178,7 @@ def _forest(keys: np.ndarray, joined: np.ndarray, hashes: np.ndarray, first: np.
 
 def _first_round(members: DataFrame) -> DataFrame:
     """Each group's members in blocks, every one of which holds the group's first document too."""
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = saved(members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "group-sizes")
     dealt = members.join(sizes, "hub").withColumn("low", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     heads = sizes.select(F.col("hub").alias("doc_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
     return dealt.select("doc_id", "hub", "low").union(heads).distinct().select("*", F.col("low").alias("high"), F.col("doc_id").alias("joined"))
@@ -190,8 +190,9 @@ def _second_round(members: DataFrame, joined: DataFrame) -> DataFrame:
     own = own.withColumn("joined", F.coalesce("joined", "doc_id"))
     parts = own.groupBy("hub", "joined").agg(F.count("*").alias("size"))
     groups = parts.groupBy("hub").agg(F.max_by("joined", F.struct("size", "joined")).alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most"))
-    groups = groups.where((F.col("all") > BLOCK) & (F.col("most") < F.col("all"))).select(
-        "hub", "largest", F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("lows"), F.ceil(F.col("all") / BLOCK).cast("int").alias("highs"))
+    groups = saved(groups.where((F.col("all") > BLOCK) & (F.col("most") < F.col("all"))).select(
+        "hub", "largest", F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("lows"), F.ceil(F.col("all") / BLOCK).cast("int").alias("highs")),
+        "open-groups")
     placed = own.join(groups, "hub")
 
     def blocks(n: str) -> Column:
