@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scalar import clip
+from encore.operators.calibration import calibrate
 from encore.operators.scaling import ScalerStats, feature_drift, fit_scaler
 from encore.plans.features import FEATURES, account_features
 from encore.plans.training import labelled, numeric_feature_columns, trained_state, training_features, written_features
@@ -74,6 +75,17 @@ def score_requests(requests: DataFrame, features: DataFrame, state) -> DataFrame
     return submission(state.score(rows, ["request_no", "account_id"]))
 
 
+def calibrated_requests(requests: DataFrame, scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """request_no, ID, score and Predicted, the share of buyers to expect at that score, for every request line.
+
+    `scores` holds `account_id` and `score`, which need only rank the accounts, and should be a written table. Unknown
+    ids score 0. A leading header line is dropped.
+    """
+    rows = join_scoring_ids(drop_header_request(requests), scores).na.fill(0, ["score"])
+    return calibrate(labelled(scores, labels), rows).select(
+        "request_no", F.col("account_id").alias("ID"), "score", clip("calibrated").alias("Predicted"))
+
+
 def score_distribution(scored: DataFrame, score: str = "Predicted", bins: int = 10) -> DataFrame:
     """bin, lower, upper, requests, share: how many scores fall in each 1/``bins`` of [0, 1].
 
