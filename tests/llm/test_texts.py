@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,30 @@ def test_tokens_equal_the_library(docs, texts):
         assert found[i] == (len(want), sha(" ".join(map(str, want))), sha(whole.decode(want, skip_special_tokens=False)))
 
 
+def test_encoding_keeps_every_row(spark):
+    """Made-up rows: repeated, null and blank texts, a long one, control tokens, and a column named like an inner one."""
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    texts = ["Same  text ", "Same  text ", None, "", " \n\t", "x" * 3000 + " y" * 50_000, "A<|endoftext|>B <|ENDOFTEXT|>", "\u00a0caf\u00e9 CAFE\u0301"]
+    rows = [(i // 2, t, "z") for i, t in enumerate(texts)] + [(None, "no id", "z")]
+    out = bpe.encode(spark.createDataFrame(rows, "doc_id int, text string, block string")).collect()
+    want = [(i, whole.encode(t or "", add_special_tokens=False).ids) for i, t, _ in rows]
+    assert sorted(map(repr, map(tuple, out))) == sorted(map(repr, want))
+
+
+def test_blocks_of_texts_are_bounded():
+    texts = ["a" * (bpe.BLOCK_BYTES // 3)] * 7 + ["b" * (2 * bpe.BLOCK_BYTES)] + [None, "c"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    blocks = list(bpe._bounded([batch, batch]))
+    assert [i for b in blocks for i in b["doc_id"].to_pylist()] == 2 * list(range(len(texts)))
+    assert all(b.nbytes <= 1.5 * bpe.BLOCK_BYTES or max(len(t or "") for t in b["text"].to_pylist()) > bpe.BLOCK_BYTES for b in blocks)
+
+
+def test_packed_integers_come_back():
+    for values in ([], [0], [5, 0, 2**32 - 1, 256, 65_536]):
+        assert bpe.unpack(bpe.pack(np.array(values, dtype=np.int64))).tolist() == values
+
+
 def test_base_likelihood_equals_plain_sums(docs, texts):
     words = {i: WORD.findall(lower(t)) for i, t in texts}
     held = {i for i in words if zlib.crc32(str(i).encode()) % 5 == 1}
