@@ -182,7 +182,7 @@ def _encoded(docs: DataFrame, definition, finish: Callable[[pa.Table], pa.Table]
     """Apply `finish` to every block of texts together with the ids of its words."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_split_blocks(parts), BLOCKS)
-    encoded = blocks.repartition("part").mapInArrow(_encode_words(definition), ENCODED)
+    encoded = blocks.repartitionById(parts, "part").mapInArrow(_encode_words(definition), ENCODED)
     return encoded.groupBy("block").applyInArrow(finish, schema)
 
 
