@@ -10,6 +10,7 @@ part of a longer fixed passage.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,10 @@ INSIDE_PERCENT = 80
 LISTED = 2000
 #: One task sums the edges of about this many bytes of text at a time.
 PART_BYTES = 8_000_000
-#: Edges are summed in the task that reads the texts in groups of this many.
-EDGES_TOGETHER = 1_000_000
+#: Edges that a task which reads texts holds at most, over all languages, before it sums some.
+EDGES_TOGETHER = 500_000
+#: Bytes of text whose words are found at once; the work needs some fifty times as many.
+SCANNED_TOGETHER = 500_000
 
 _ENDS = list(b".,;:!?\n\x0b\x0c\r")
 _BREAK = np.zeros(256, dtype=bool)
@@ -45,7 +48,7 @@ _LOWER[65:91] += 32
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
     """The words of the texts, split at punctuation and line ends too, and a number for the piece of each."""
-    for _, _, whole in scan(texts):
+    for _, _, whole in scan(texts, scan_bytes=SCANNED_TOGETHER):
         words = Words(_BLANK[whole.data], whole.offsets)
         yield words, np.cumsum(_BREAK[whole.data])[words.starts] + words.owner()
 
@@ -83,6 +86,22 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
             yield language, batch.column(1).filter(pa.compute.equal(languages, language))
 
 
+def summed_edges(batches: Iterator[pa.RecordBatch], parts: int, together: int) -> Iterator[pa.RecordBatch]:
+    """The edges of `lang` and text, the largest language summed whenever all hold `together` edges."""
+    waiting: dict[str, list[np.ndarray]] = {}
+    sizes: Counter[str] = Counter()
+    for language, texts in _by_language(batches):
+        for words, piece in _pieces(texts):
+            waiting.setdefault(language, []).append(_edges(words.hash, piece))
+            sizes[language] += len(piece)
+            if sizes.total() >= together:
+                most = max(sizes, key=sizes.get)
+                del sizes[most]
+                yield _packed(most, np.concatenate(waiting.pop(most), axis=1), parts)
+    for language in [language for language, size in sizes.items() if size]:
+        yield _packed(language, np.concatenate(waiting.pop(language), axis=1), parts)
+
+
 def frequent_runs(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """`lang`, hashes `words` and count `n` of every run of 2 to 4 words that occurs `least` times.
 
@@ -90,19 +109,10 @@ def frequent_runs(docs: DataFrame, least: int = LEAST) -> DataFrame:
     why the flow out of every longer run is complete there.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
+    parts, together = 1 + size // PART_BYTES, EDGES_TOGETHER
 
     def read_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[np.ndarray]] = {}
-        for language, texts in _by_language(batches):
-            for words, piece in _pieces(texts):
-                held = waiting.setdefault(language, [])
-                held.append(_edges(words.hash, piece))
-                if sum(e.shape[1] for e in held) >= EDGES_TOGETHER:
-                    yield _packed(language, np.concatenate(waiting.pop(language), axis=1), parts)
-        for language, held in waiting.items():
-            if (edges := np.concatenate(held, axis=1)).size:
-                yield _packed(language, edges, parts)
+        return summed_edges(batches, parts, together)
 
     def flow(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

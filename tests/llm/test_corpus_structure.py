@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,20 @@ def test_phrases_equal_plain_counts(spark, monkeypatch):
     assert [(r["rank"], r.phrase) for r in ranked] == [(i, r[1]) for i, r in enumerate(best, 1)]
 
 
+def test_edges_of_many_languages_do_not_pile_up():
+    read = []
+
+    def batches():
+        for i in range(40):
+            read.append(i)
+            yield pa.RecordBatch.from_pydict({"lang": [f"l{i}"], "text": ["a b c d e " * 10]})  # made-up languages
+
+    summed = collocations.summed_edges(batches(), 1, 100)
+    next(summed)
+    assert len(read) == 2
+    assert 1 + sum(1 for _ in summed) == 40
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).count() == 0
 
