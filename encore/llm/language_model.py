@@ -2,10 +2,10 @@
 
 Word counts come from every training document. The most frequent words make up the recurrent
 model's vocabulary; any other word is predicted as unknown and then by its frequency among the
-unknown ones, so the model gives every text a probability. The recurrent weights are trained where
-the documents lie: each task trains on its share, and Spark averages the weights between rounds.
-Counts of common words travel to the tasks in one table of bounded size; counts of all other words
-are joined by Spark.
+unknown ones, so the model gives every text a probability. The recurrent weights are trained on
+every training document, where it lies: each task trains on its share, and Spark averages the
+weights between rounds. Counts of common words travel to the tasks in one table of bounded size;
+counts of all other words are joined by Spark.
 """
 
 from __future__ import annotations
@@ -26,9 +26,7 @@ from encore.llm.words import scan
 COMMON_WORDS = 1 << 18
 #: Hash bits that a word is first looked up by.
 PLACE_BITS = 21
-#: Part of the training documents, whole texts, that the recurrent weights are trained on; small
-#: corpora give more, up to everything, to reach this many words.
-TRAINED_PART, LEAST_TRAINED = 1 / 8, 2_000_000
+#: The training documents are dealt to this many rounds; weights are averaged after each.
 ROUNDS = 2
 #: Tokens that a task scores together.
 TOKENS_TOGETHER = 4_000_000
@@ -166,12 +164,11 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return tokens, np.concatenate([*(f[:-1] + s for (_, f), s in zip(parts, shifts)), shifts[-1:]])
 
 
-def fit_weights(docs: DataFrame, words: Vocabulary, part: float = TRAINED_PART, rounds: int = ROUNDS) -> recurrent.Weights:
-    """Train on a seeded part of `docs` (doc_id, text), averaging all tasks' weights after each round."""
+def fit_weights(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> recurrent.Weights:
+    """Train once on every text of `docs` (doc_id, text), averaging all tasks' weights after each round."""
     spark = docs.sparkSession.sparkContext
     weights = recurrent.initial(words.entry_counts())
     table = spark.broadcast(words)
-    part = min(1.0, max(part, LEAST_TRAINED / max(words.tokens, 1)))
     place = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 30)) / (1 << 30)
     for step in range(rounds):
         start = spark.broadcast(weights)
@@ -189,8 +186,7 @@ def fit_weights(docs: DataFrame, words: Vocabulary, part: float = TRAINED_PART,
                 flat = np.concatenate([now[name].ravel() for name in sorted(now)])
                 yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([flat.tobytes()], pa.binary())], names=["seen", "weights"])
 
-        chosen = docs.where((place >= part * step / rounds) & (place < part * (step + 1) / rounds)).select("text")
-        trained = chosen.mapInArrow(run, "seen double, weights binary").rdd.map(
+        trained = docs.where(F.floor(place * rounds) == step).select("text").mapInArrow(run, "seen double, weights binary").rdd.map(
             lambda row: (row["seen"], row["seen"] * np.frombuffer(row["weights"], dtype=np.float32).astype(float)))
         seen, total = trained.treeAggregate((0.0, 0.0), _add, _add)
         if seen:

@@ -65,7 +65,7 @@ def _softmax(x: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, tuple[np.nd
         x -= x.max(axis=1, keepdims=True)
     logs = x[np.arange(len(x)), picked]
     np.exp(x, out=x)
-    sums = x.sum(axis=1)
+    sums = x @ np.ones(x.shape[1], dtype=x.dtype)
     logs -= np.log(sums)
     return logs, (x, sums)
 
@@ -99,29 +99,37 @@ class Reader:
             yield at, min(at + steps, len(self.tokens)), int((self.sizes > at).sum())
 
 
+def _by_gate(weight: np.ndarray) -> np.ndarray:
+    """The weights of the reset, stay and new gates as three matrices."""
+    return np.ascontiguousarray(weight.reshape(len(weight), 3, HIDDEN).transpose(1, 0, 2))
+
+
 def _run(w: Weights, before: np.ndarray, fresh: np.ndarray, h: np.ndarray, keep: bool):
     """States after each step of a window, and what the way back needs."""
     steps, width = before.shape
-    entering = (w["embed"][before.ravel()] @ w["enter"] + w["gate"]).reshape(steps, width, -1)
+    gates = np.matmul(w["embed"][before.ravel()], _by_gate(w["enter"]))
+    gates += w["gate"].reshape(3, 1, HIDDEN)
+    gates, carry = gates.reshape(3, steps, width, HIDDEN), _by_gate(w["carry"])
     states = np.empty((steps, width, HIDDEN), dtype=h.dtype)
-    trail = []
+    held, inners = (np.empty_like(states), np.empty_like(states)) if keep else (None, None)
     starts = fresh.any(axis=1)
     for t in range(steps):
         if starts[t]:
             h = np.where(fresh[t][:, None], np.float32(0), h)
-        inner = h @ w["carry"]
-        gates = entering[t, :, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN]
-        gates *= 0.5
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
-        reset, stay = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(entering[t, :, 2 * HIDDEN :] + reset * inner[:, 2 * HIDDEN :])
+        inner = np.matmul(h, carry)
+        both, new = gates[:2, t], gates[2, t]
+        both += inner[:2]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both += 1
+        both *= 0.5
+        new += both[0] * inner[2]
+        np.tanh(new, out=new)
         if keep:
-            trail.append((h, inner[:, 2 * HIDDEN :], reset, stay, new))
-        h = new + stay * (h - new)
+            held[t], inners[t] = h, inner[2]
+        h = new + both[1] * (h - new)
         states[t] = h
-    return states, trail, h
+    return states, (held, inners, gates), h
 
 
 def _outputs(w: Weights, states: np.ndarray, tokens: np.ndarray, grads: Weights | None, scale: float = 1.0):
@@ -139,40 +147,49 @@ def _outputs(w: Weights, states: np.ndarray, tokens: np.ndarray, grads: Weights
             error[rows] = delta @ w["to_class"].T
     order = np.argsort(group.astype(np.int8), kind="stable")
     edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(edges)).tolist():
-        rows = order[edges[c] : edges[c + 1]]
-        inside = states[rows]
-        logs, parts = _softmax(inside @ w["to_word"][c] + w["word_bias"][c], word[rows])
-        out[rows] += logs
-        if grads is not None:
-            delta = _error(parts, word[rows], scale)
-            grads["to_word"][c] += inside.T @ delta
-            grads["word_bias"][c] += delta.sum(axis=0)
-            error[rows] += delta @ w["to_word"][c].T
+    ranges = [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges)).tolist()]
+    inside, word = states[order], word[order]
+    scores = np.empty((len(order), CLASS_SIZE), dtype=states.dtype)
+    for c, rows in ranges:
+        np.matmul(inside[rows], w["to_word"][c], out=scores[rows])
+        scores[rows] += w["word_bias"][c]
+    logs, parts = _softmax(scores, word)
+    out[order] += logs
+    if grads is not None:
+        delta, back = _error(parts, word, scale), np.empty_like(inside)
+        for c, rows in ranges:
+            grads["to_word"][c] += inside[rows].T @ delta[rows]
+            grads["word_bias"][c] += delta[rows].sum(axis=0)
+            np.matmul(delta[rows], w["to_word"][c].T, out=back[rows])
+        error[order] += back
     return out, error
 
 
-def _back(w: Weights, grads: Weights, before: np.ndarray, fresh: np.ndarray, trail: list, error: np.ndarray) -> None:
+def _back(w: Weights, grads: Weights, before: np.ndarray, fresh: np.ndarray, trail: tuple, error: np.ndarray) -> None:
     """Carry the states' errors back through a window and add up the gradients."""
-    steps, width = before.shape
-    entering = np.empty((steps, width, 3 * HIDDEN), dtype=error.dtype)
-    later = np.zeros((width, HIDDEN), dtype=error.dtype)
-    for t in range(steps - 1, -1, -1):
-        h, inner, reset, stay, new = trail[t]
+    held, inners, (reset, stay, new) = trail
+    to_new, to_stay, to_reset = (1 - stay) * (1 - new * new), (held - new) * stay * (1 - stay), inners * reset * (1 - reset)
+    errors = np.empty((3, *error.shape), dtype=error.dtype)  # of the three gates
+    through = np.empty_like(error)  # of the part of the new gate that comes from the state
+    later = np.zeros(error.shape[1:], dtype=error.dtype)
+    carry = np.ascontiguousarray(_by_gate(w["carry"]).transpose(0, 2, 1))
+    for t in range(len(error) - 1, -1, -1):
         down = error[t] + later
-        d_new = down * (1 - stay) * (1 - new * new)
-        d_stay = down * (h - new) * stay * (1 - stay)
-        d_reset = d_new * inner * reset * (1 - reset)
-        entering[t] = np.concatenate([d_reset, d_stay, d_new], axis=1)
-        through = np.concatenate([d_reset, d_stay, d_new * reset], axis=1)
-        grads["carry"] += h.T @ through
-        later = down * stay + through @ w["carry"].T
-        later[fresh[t]] = 0
-    flat = entering.reshape(-1, 3 * HIDDEN)
-    x = w["embed"][before.ravel()]
-    grads["enter"] += x.T @ flat
-    grads["gate"] += flat.sum(axis=0)
-    back = flat @ w["enter"].T
+        d_new = np.multiply(down, to_new[t], out=errors[2, t])
+        np.multiply(d_new, to_reset[t], out=errors[0, t])
+        np.multiply(down, to_stay[t], out=errors[1, t])
+        np.multiply(d_new, reset[t], out=through[t])
+        later = down * stay[t]
+        for gate, part in zip(carry, (errors[0, t], errors[1, t], through[t])):
+            later += part @ gate
+        if fresh[t].any():
+            later[fresh[t]] = 0
+    flat, x = errors.reshape(3, -1, HIDDEN), w["embed"][before.ravel()]
+    states = held.reshape(-1, HIDDEN).T
+    grads["carry"] += np.concatenate([states @ part for part in (flat[0], flat[1], through.reshape(-1, HIDDEN))], axis=1)
+    grads["enter"] += np.concatenate([x.T @ part for part in flat], axis=1)
+    grads["gate"] += flat.sum(axis=1).ravel()
+    back = sum(part @ gate.T for part, gate in zip(flat, _by_gate(w["enter"])))
     order = np.argsort(before.ravel(), kind="stable")
     ids = before.ravel()[order]
     heads = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])

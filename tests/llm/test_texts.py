@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import math
 import os
@@ -186,6 +187,17 @@ def test_base_likelihood_equals_plain_sums(docs, texts):
         assert row.score < 0
 
 
+def test_every_text_of_a_large_corpus_trains_the_weights(spark):
+    texts = [(i, f"word{i} " * 200) for i in range(64)]  # made up: each word is in one text only
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    words = language_model.vocabulary(language_model.count_words(docs.select("text")), len(texts))
+    words = dataclasses.replace(words, tokens=10**9)
+    before, after = recurrent.initial(words.entry_counts()), language_model.fit_weights(docs, words)
+    named = words.entries[words.model_words]
+    assert len(named) == len(texts)
+    assert (before["embed"][named] != after["embed"][named]).any(axis=1).all()
+
+
 def test_long_texts_get_lanes_of_their_own(monkeypatch):
     rng = np.random.default_rng(4)
     lengths = np.array([30, 1, 0, 5000, 12, 900, 7] + [20] * 60)
