@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from encore.plans import incremental
 from encore.plans.features import account_features, run_subscription_features
 from encore.plans.incremental import FeatureTable
-from encore.sources.tables import read_table
+from encore.sources.tables import SCHEMAS, read_table
 from encore.streaming import features as stream
 from encore.streaming.features import refresh_features
 from tests.conftest import assert_same_rows, data_dir
@@ -85,3 +85,13 @@ def test_batch_stopped_after_its_write_counts_once(spark, monkeypatch):
     final = refresh_features(spark, f"{root}/source", f"{root}/out", f"{root}/ckpt")
     assert len(calls) == 4
     assert_same_rows(final, run_subscription_features(spark, data_dir("sf0.001")).collect())
+
+
+def test_features_from_partials_move_an_account_once(spark, capsys):
+    rows = [("a", "2010-2011", p, "2", "Hall", s, "1", "1", "yes", None) for p, s in (("P", "S"), ("P", "T"), ("Q", "T"), ("Q", "T"))]
+    table = incremental.partials(spark.createDataFrame(rows, SCHEMAS["subscriptions"])).localCheckpoint()
+    found = incremental.history_from_partials(table)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(account_id") == 1
+    row = found.first()
+    assert (row.subscription_count, row.no_seats, row.package_encoded, row.section_encoded) == (4, 8.0, 0, 1)
