@@ -88,3 +88,14 @@ def test_summary_has_eighteen_rows(spark):
     rows = M.evaluation_summary(df).collect()
     assert len(rows) == 18
     assert {(r.metric, r.scope) for r in rows} >= {("accuracy", "all"), ("roc_auc", "all"), ("support", "weighted avg")}
+
+
+def test_grouped_auc_over_several_ranges_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(M, "RANGE_SCORES", 20)
+    monkeypatch.setattr(M, "MARK_EVERY", 3)
+    rng = random.Random(5)
+    rows = [(g, rng.randint(0, 1), rng.choice([None, float("nan"), *[rng.randint(0, 150) / 100 for _ in range(8)]])) for g in range(3) for _ in range(200)]
+    rows += [(3, 1, 0.5), (3, 1, 0.7)]
+    found = {r["g"]: r["auc"] for r in M.grouped_roc_auc(spark.createDataFrame(rows, "g int, label int, score double").repartition(5), ["g"]).collect()}
+    known = [r for r in rows if r[2] is not None and r[2] == r[2]]
+    assert found == {g: pytest.approx(brute_auc([r[1:] for r in known if r[0] == g])) if g < 3 else None for g in range(4)}
